@@ -1,0 +1,7 @@
+-- Vocabulary attempts joined to every word whose lower-cased headword matches.
+SELECT a.user_id, a.course_id, a.lesson_id, a.headword, w.word_id,
+       a.is_correct, a.response_ms, a.ts
+FROM attempts a
+JOIN words w ON lower(w.headword) = lower(a.headword)
+WHERE a.course_id IN (2, 3, 4, 5, 6, 7, 8, 9)
+  AND a.headword IS NOT NULL

@@ -1,0 +1,12 @@
+-- Vocabulary lesson measures per learner, course and lesson, any headword.
+SELECT user_id, course_id, lesson_id,
+       count(*) AS attempts_total,
+       count(*) FILTER (WHERE is_correct = FALSE) AS attempts_incorrect,
+       avg(CASE WHEN is_correct THEN 1 ELSE 0 END) AS accuracy_rate,
+       avg(response_ms) AS avg_response_ms,
+       max(ts) AS last_attempt_at,
+       max(ts) FILTER (WHERE is_correct = FALSE) AS last_incorrect_at
+FROM attempts
+WHERE course_id IN (2, 3, 4, 5, 6, 7, 8, 9)
+  AND lesson_id IS NOT NULL
+GROUP BY user_id, course_id, lesson_id

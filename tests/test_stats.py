@@ -1,0 +1,19 @@
+"""Group statistics of the three lanes against SQL over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from mastery.plans import queries as q
+from tests.compare import assert_same, duck, sql_text
+
+STAT_QUERIES = ["spelling_word_stats", "math_question_stats", "synonym_word_stats",
+                "synonym_lesson_stats", "resolve_headwords"]
+
+
+@pytest.mark.parametrize("name", STAT_QUERIES)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stats_match_sql(spark, name, folder):
+    from tests.conftest import data_dir
+    base = data_dir(folder)
+    assert_same(getattr(q, name)(spark, base), duck(base), sql_text(name))
