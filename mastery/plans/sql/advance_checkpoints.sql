@@ -1,0 +1,11 @@
+-- The mark table after a full run: each lane's mark is the newest attempt it counted.
+WITH marks AS (
+  SELECT 'synonym_ai_phase1' AS job_name, max(a.ts) AS mark
+  FROM attempts a JOIN words w ON lower(w.headword) = lower(a.headword)
+  WHERE a.course_id IN (2, 3, 4, 5, 6, 7, 8, 9) AND a.headword IS NOT NULL
+  UNION ALL SELECT 'spelling_ai_phase1', max(ts) FROM spelling_attempts
+  UNION ALL SELECT 'math_ai_phase1', max(ts) FROM math_attempts
+)
+SELECT coalesce(j.job_name, m.job_name) AS job_name,
+       coalesce(m.mark, j.last_processed_at) AS last_processed_at
+FROM job_checkpoints j FULL OUTER JOIN marks m ON j.job_name = m.job_name

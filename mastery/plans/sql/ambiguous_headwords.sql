@@ -1,0 +1,6 @@
+-- Lower-cased headwords held by two or more word ids.
+SELECT lower(headword) AS headword, list(word_id ORDER BY word_id) AS word_ids, count(*) AS n
+FROM words
+WHERE headword IS NOT NULL
+GROUP BY lower(headword)
+HAVING count(*) >= 2

@@ -1,0 +1,12 @@
+-- Keys held by two or more rows of an insight table, NULL equal to NULL.
+SELECT 'synonym_ai_word_insights' AS source_table, user_id, lesson_id, CAST(word_id AS VARCHAR) AS item, count(*) AS copies
+FROM synonym_ai_word_insights GROUP BY user_id, lesson_id, word_id HAVING count(*) > 1
+UNION ALL
+SELECT 'synonym_ai_lesson_insights', user_id, lesson_id, NULL, count(*)
+FROM synonym_ai_lesson_insights GROUP BY user_id, lesson_id HAVING count(*) > 1
+UNION ALL
+SELECT 'spelling_ai_word_insights', user_id, lesson_id, headword, count(*)
+FROM spelling_ai_word_insights GROUP BY user_id, lesson_id, headword HAVING count(*) > 1
+UNION ALL
+SELECT 'math_ai_question_insights', user_id, lesson_id, question_id, count(*)
+FROM math_ai_question_insights GROUP BY user_id, lesson_id, question_id HAVING count(*) > 1

@@ -1,0 +1,5 @@
+-- The lesson insight table with the weak-word list as compact JSON text.
+SELECT user_id, course_id, lesson_id, accuracy_rate, avg_response_ms, last_attempt_at,
+       CAST(to_json(top_weak_word_ids) AS VARCHAR) AS top_weak_word_ids,
+       summary_text, evaluated_at, model_version, job_run_id
+FROM synonym_ai_lesson_insights

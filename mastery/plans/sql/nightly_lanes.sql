@@ -1,0 +1,29 @@
+-- One report row per lane of a full nightly run.
+WITH counts AS (
+WITH syn AS (
+  SELECT a.user_id, a.course_id, a.lesson_id, w.word_id
+  FROM attempts a JOIN words w ON lower(w.headword) = lower(a.headword)
+  WHERE a.course_id IN (2, 3, 4, 5, 6, 7, 8, 9) AND a.headword IS NOT NULL
+)
+SELECT 'synonym' AS lane, count(DISTINCT user_id) AS users, count(DISTINCT lesson_id) AS lessons,
+       count(*) AS attempts,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, course_id, lesson_id, word_id FROM syn)) AS groups
+FROM syn
+UNION ALL
+SELECT 'spelling', count(DISTINCT user_id), count(DISTINCT lesson_id), count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, lesson_id, word FROM spelling_attempts))
+FROM spelling_attempts
+UNION ALL
+SELECT 'math', count(DISTINCT user_id), count(DISTINCT lesson_id), count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, lesson_id, question_id FROM math_attempts))
+FROM math_attempts
+), written AS (
+  SELECT 'synonym' AS lane, count(*) AS written FROM (
+    SELECT DISTINCT a.user_id, a.lesson_id, w.word_id
+    FROM attempts a JOIN words w ON lower(w.headword) = lower(a.headword)
+    WHERE a.course_id IN (2, 3, 4, 5, 6, 7, 8, 9) AND a.headword IS NOT NULL)
+  UNION ALL SELECT 'spelling', count(*) FROM (SELECT DISTINCT user_id, lesson_id, word FROM spelling_attempts)
+  UNION ALL SELECT 'math', count(*) FROM (SELECT DISTINCT user_id, lesson_id, question_id FROM math_attempts)
+)
+SELECT c.lane, 'SUCCESS' AS status, c.users, c.lessons, c.attempts, c.groups, w.written
+FROM counts c JOIN written w ON w.lane = c.lane

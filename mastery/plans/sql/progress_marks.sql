@@ -1,0 +1,11 @@
+-- Each lane job's stored mark next to the newest attempt its insight table holds.
+WITH jobs(job_name) AS (VALUES ('synonym_ai_phase1'), ('spelling_ai_phase1'), ('math_ai_phase1')),
+data AS (
+  SELECT 'synonym_ai_phase1' AS job_name, max(last_attempt_at) AS data_mark FROM synonym_ai_word_insights
+  UNION ALL SELECT 'spelling_ai_phase1', max(last_attempt_at) FROM spelling_ai_word_insights
+  UNION ALL SELECT 'math_ai_phase1', max(last_attempt_at) FROM math_ai_question_insights
+)
+SELECT jobs.job_name,
+       (SELECT max(last_processed_at) FROM job_checkpoints c WHERE c.job_name = jobs.job_name) AS checkpoint_at,
+       data.data_mark
+FROM jobs JOIN data ON data.job_name = jobs.job_name

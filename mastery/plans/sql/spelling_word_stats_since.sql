@@ -1,0 +1,14 @@
+-- Spelling measures over attempts after the spelling mark.
+WITH mark AS (SELECT max(last_processed_at) AS since FROM job_checkpoints WHERE job_name = 'spelling_ai_phase1')
+SELECT user_id, lesson_id, word AS headword,
+       count(*) AS attempts_total,
+       count(*) FILTER (WHERE is_correct = FALSE) AS attempts_incorrect,
+       avg(CASE WHEN is_correct THEN 1 ELSE 0 END) AS accuracy_rate,
+       avg(response_ms) AS avg_response_ms,
+       max(ts) AS last_attempt_at,
+       max(ts) FILTER (WHERE is_correct = FALSE) AS last_incorrect_at,
+       0.7 * avg(CASE WHEN is_correct THEN 1 ELSE 0 END)
+         + 0.3 * (1 - avg(CASE WHEN is_correct THEN 1 ELSE 0 END)) AS weakness_score
+FROM spelling_attempts CROSS JOIN mark
+WHERE mark.since IS NULL OR ts > mark.since
+GROUP BY user_id, lesson_id, word

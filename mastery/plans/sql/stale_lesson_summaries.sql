@@ -1,0 +1,5 @@
+-- Lesson rows holding a summary older than their statistics.
+SELECT user_id, course_id, lesson_id, summary_text, evaluated_at, model_version
+FROM synonym_ai_lesson_insights
+WHERE regexp_matches(summary_text, '\S')
+  AND (model_version IS NULL OR model_version <> 'phase1-v1+llm')

@@ -1,0 +1,23 @@
+-- Insight keys reached from two or more vocabulary courses.
+WITH g AS (
+  SELECT a.user_id, a.course_id, a.lesson_id, w.word_id,
+       count(*) AS attempts_total,
+       count(*) FILTER (WHERE a.is_correct = FALSE) AS attempts_incorrect,
+       avg(CASE WHEN a.is_correct THEN 1 ELSE 0 END) AS accuracy_rate,
+       avg(a.response_ms) AS avg_response_ms,
+       max(a.ts) AS last_attempt_at,
+       max(a.ts) FILTER (WHERE a.is_correct = FALSE) AS last_incorrect_at,
+       0.7 * avg(CASE WHEN a.is_correct THEN 1 ELSE 0 END)
+         + 0.3 * (1 - avg(CASE WHEN a.is_correct THEN 1 ELSE 0 END)) AS weakness_score
+  FROM attempts a
+  JOIN words w ON lower(w.headword) = lower(a.headword)
+  WHERE a.course_id IN (2, 3, 4, 5, 6, 7, 8, 9)
+    AND a.headword IS NOT NULL
+  GROUP BY a.user_id, a.course_id, a.lesson_id, w.word_id
+)
+SELECT user_id, lesson_id, word_id,
+       list(DISTINCT course_id ORDER BY course_id) AS courses,
+       sum(attempts_total)::BIGINT AS attempts
+FROM g
+GROUP BY user_id, lesson_id, word_id
+HAVING count(DISTINCT course_id) >= 2

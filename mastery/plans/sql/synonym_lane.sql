@@ -1,0 +1,59 @@
+-- Lesson rollups, one per (user, lesson), merged into the lesson insight table; summaries kept.
+WITH wg AS (
+  SELECT a.user_id, a.course_id, a.lesson_id, w.word_id,
+         count(*) FILTER (WHERE a.is_correct = FALSE) AS n_incorrect,
+         count(*) FILTER (WHERE a.is_correct)::DOUBLE / count(*) AS acc
+  FROM attempts a
+  JOIN words w ON lower(w.headword) = lower(a.headword)
+  WHERE a.course_id IN (2, 3, 4, 5, 6, 7, 8, 9) AND a.headword IS NOT NULL
+  GROUP BY a.user_id, a.course_id, a.lesson_id, w.word_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, course_id, lesson_id
+                               ORDER BY acc, n_incorrect DESC, word_id) AS rk
+  FROM wg WHERE n_incorrect > 0 AND lesson_id IS NOT NULL
+), lists AS (
+  SELECT r.user_id, r.course_id, r.lesson_id,
+         list(r.word_id ORDER BY r.rk) AS ids,
+         list(w.headword ORDER BY r.rk) AS heads
+  FROM ranked r JOIN words w ON w.word_id = r.word_id
+  WHERE r.rk <= 5
+  GROUP BY r.user_id, r.course_id, r.lesson_id
+), lg AS (
+  SELECT user_id, course_id, lesson_id,
+       count(*) AS attempts_total,
+       count(*) FILTER (WHERE is_correct = FALSE) AS attempts_incorrect,
+       avg(CASE WHEN is_correct THEN 1 ELSE 0 END) AS accuracy_rate,
+       avg(response_ms) AS avg_response_ms,
+       max(ts) AS last_attempt_at,
+       max(ts) FILTER (WHERE is_correct = FALSE) AS last_incorrect_at
+  FROM attempts
+  WHERE course_id IN (2, 3, 4, 5, 6, 7, 8, 9) AND lesson_id IS NOT NULL
+  GROUP BY user_id, course_id, lesson_id
+), rollups AS (
+  SELECT lg.*, coalesce(lists.ids, []::BIGINT[]) AS top_weak_word_ids,
+         coalesce(lists.heads, []::VARCHAR[]) AS top_weak_headwords
+  FROM lg LEFT JOIN lists
+    ON lg.user_id IS NOT DISTINCT FROM lists.user_id
+   AND lg.course_id = lists.course_id AND lg.lesson_id = lists.lesson_id
+), src AS (
+  SELECT user_id, course_id, lesson_id, accuracy_rate, avg_response_ms, last_attempt_at, top_weak_word_ids FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, lesson_id
+                                 ORDER BY last_attempt_at DESC NULLS LAST, course_id) AS rn
+    FROM rollups) ranked
+  WHERE rn = 1
+)
+SELECT CASE WHEN t._t THEN t.user_id ELSE s.user_id END AS user_id,
+       CASE WHEN t._t THEN t.course_id ELSE s.course_id END AS course_id,
+       CASE WHEN t._t THEN t.lesson_id ELSE s.lesson_id END AS lesson_id,
+       CASE WHEN s._s THEN s.accuracy_rate ELSE t.accuracy_rate END AS accuracy_rate,
+       CASE WHEN s._s THEN s.avg_response_ms ELSE t.avg_response_ms END AS avg_response_ms,
+       CASE WHEN s._s THEN s.last_attempt_at ELSE t.last_attempt_at END AS last_attempt_at,
+       CASE WHEN s._s THEN s.top_weak_word_ids ELSE t.top_weak_word_ids END AS top_weak_word_ids,
+       t.summary_text AS summary_text,
+       CASE WHEN s._s THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE t.evaluated_at END AS evaluated_at,
+       CASE WHEN s._s THEN 'phase1-v1' ELSE t.model_version END AS model_version,
+       CASE WHEN s._s THEN 'run-1' ELSE t.job_run_id END AS job_run_id
+FROM (SELECT *, TRUE AS _t FROM synonym_ai_lesson_insights) t
+FULL OUTER JOIN (SELECT *, TRUE AS _s FROM src) s
+    ON t.user_id IS NOT DISTINCT FROM s.user_id
+   AND t.lesson_id IS NOT DISTINCT FROM s.lesson_id

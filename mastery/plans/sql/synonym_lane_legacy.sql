@@ -1,0 +1,46 @@
+-- Legacy vocabulary run: the 500 newest word groups after the mark, one per key, merged.
+WITH mark AS (SELECT max(last_processed_at) AS since FROM job_checkpoints WHERE job_name = 'synonym_ai_phase1'), g AS (
+  SELECT a.user_id, a.course_id, a.lesson_id, w.word_id,
+       count(*) AS attempts_total,
+       count(*) FILTER (WHERE a.is_correct = FALSE) AS attempts_incorrect,
+       avg(CASE WHEN a.is_correct THEN 1 ELSE 0 END) AS accuracy_rate,
+       avg(a.response_ms) AS avg_response_ms,
+       max(a.ts) AS last_attempt_at,
+       max(a.ts) FILTER (WHERE a.is_correct = FALSE) AS last_incorrect_at,
+       0.7 * avg(CASE WHEN a.is_correct THEN 1 ELSE 0 END)
+         + 0.3 * (1 - avg(CASE WHEN a.is_correct THEN 1 ELSE 0 END)) AS weakness_score
+  FROM attempts a
+  JOIN words w ON lower(w.headword) = lower(a.headword)
+  CROSS JOIN mark
+  WHERE a.course_id IN (2, 3, 4, 5, 6, 7, 8, 9)
+    AND a.headword IS NOT NULL
+    AND (mark.since IS NULL OR a.ts > mark.since)
+  GROUP BY a.user_id, a.course_id, a.lesson_id, w.word_id
+), top AS (
+  SELECT * FROM (SELECT * FROM g) x ORDER BY last_attempt_at DESC NULLS FIRST, user_id NULLS FIRST, course_id NULLS FIRST, lesson_id NULLS FIRST, word_id NULLS FIRST LIMIT 500
+), src AS (
+  SELECT user_id, course_id, lesson_id, word_id, attempts_total, attempts_incorrect, accuracy_rate, avg_response_ms, last_attempt_at, last_incorrect_at, weakness_score FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, lesson_id, word_id
+                                 ORDER BY last_attempt_at DESC NULLS LAST, course_id) AS rn
+    FROM top) ranked
+  WHERE rn = 1
+)
+SELECT CASE WHEN t._t THEN t.user_id ELSE s.user_id END AS user_id,
+       CASE WHEN t._t THEN t.course_id ELSE s.course_id END AS course_id,
+       CASE WHEN t._t THEN t.lesson_id ELSE s.lesson_id END AS lesson_id,
+       CASE WHEN t._t THEN t.word_id ELSE s.word_id END AS word_id,
+       CASE WHEN s._s THEN s.attempts_total ELSE t.attempts_total END AS attempts_total,
+       CASE WHEN s._s THEN s.attempts_incorrect ELSE t.attempts_incorrect END AS attempts_incorrect,
+       CASE WHEN s._s THEN s.accuracy_rate ELSE t.accuracy_rate END AS accuracy_rate,
+       CASE WHEN s._s THEN s.avg_response_ms ELSE t.avg_response_ms END AS avg_response_ms,
+       CASE WHEN s._s THEN s.last_attempt_at ELSE t.last_attempt_at END AS last_attempt_at,
+       CASE WHEN s._s THEN s.last_incorrect_at ELSE t.last_incorrect_at END AS last_incorrect_at,
+       CASE WHEN s._s THEN s.weakness_score ELSE t.weakness_score END AS weakness_score,
+       CASE WHEN s._s THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE t.evaluated_at END AS evaluated_at,
+       CASE WHEN s._s THEN 'phase1-v1' ELSE t.model_version END AS model_version,
+       CASE WHEN s._s THEN 'run-1' ELSE t.job_run_id END AS job_run_id
+FROM (SELECT *, TRUE AS _t FROM synonym_ai_word_insights) t
+FULL OUTER JOIN (SELECT *, TRUE AS _s FROM src) s
+    ON t.user_id IS NOT DISTINCT FROM s.user_id
+   AND t.lesson_id IS NOT DISTINCT FROM s.lesson_id
+   AND t.word_id IS NOT DISTINCT FROM s.word_id

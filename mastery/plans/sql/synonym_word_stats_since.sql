@@ -1,0 +1,18 @@
+-- Vocabulary word measures over attempts after the synonym mark.
+WITH mark AS (SELECT max(last_processed_at) AS since FROM job_checkpoints WHERE job_name = 'synonym_ai_phase1')
+SELECT a.user_id, a.course_id, a.lesson_id, w.word_id,
+       count(*) AS attempts_total,
+       count(*) FILTER (WHERE a.is_correct = FALSE) AS attempts_incorrect,
+       avg(CASE WHEN a.is_correct THEN 1 ELSE 0 END) AS accuracy_rate,
+       avg(a.response_ms) AS avg_response_ms,
+       max(a.ts) AS last_attempt_at,
+       max(a.ts) FILTER (WHERE a.is_correct = FALSE) AS last_incorrect_at,
+       0.7 * avg(CASE WHEN a.is_correct THEN 1 ELSE 0 END)
+         + 0.3 * (1 - avg(CASE WHEN a.is_correct THEN 1 ELSE 0 END)) AS weakness_score
+  FROM attempts a
+  JOIN words w ON lower(w.headword) = lower(a.headword)
+  CROSS JOIN mark
+  WHERE a.course_id IN (2, 3, 4, 5, 6, 7, 8, 9)
+    AND a.headword IS NOT NULL
+    AND (mark.since IS NULL OR a.ts > mark.since)
+  GROUP BY a.user_id, a.course_id, a.lesson_id, w.word_id

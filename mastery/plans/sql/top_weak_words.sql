@@ -1,0 +1,39 @@
+-- The five weakest words of each vocabulary lesson, as ids and headwords.
+WITH wg AS (
+  SELECT a.user_id, a.course_id, a.lesson_id, w.word_id,
+         count(*) FILTER (WHERE a.is_correct = FALSE) AS n_incorrect,
+         count(*) FILTER (WHERE a.is_correct)::DOUBLE / count(*) AS acc
+  FROM attempts a
+  JOIN words w ON lower(w.headword) = lower(a.headword)
+  WHERE a.course_id IN (2, 3, 4, 5, 6, 7, 8, 9) AND a.headword IS NOT NULL
+  GROUP BY a.user_id, a.course_id, a.lesson_id, w.word_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, course_id, lesson_id
+                               ORDER BY acc, n_incorrect DESC, word_id) AS rk
+  FROM wg WHERE n_incorrect > 0 AND lesson_id IS NOT NULL
+), lists AS (
+  SELECT r.user_id, r.course_id, r.lesson_id,
+         list(r.word_id ORDER BY r.rk) AS ids,
+         list(w.headword ORDER BY r.rk) AS heads
+  FROM ranked r JOIN words w ON w.word_id = r.word_id
+  WHERE r.rk <= 5
+  GROUP BY r.user_id, r.course_id, r.lesson_id
+), lg AS (
+  SELECT user_id, course_id, lesson_id,
+       count(*) AS attempts_total,
+       count(*) FILTER (WHERE is_correct = FALSE) AS attempts_incorrect,
+       avg(CASE WHEN is_correct THEN 1 ELSE 0 END) AS accuracy_rate,
+       avg(response_ms) AS avg_response_ms,
+       max(ts) AS last_attempt_at,
+       max(ts) FILTER (WHERE is_correct = FALSE) AS last_incorrect_at
+  FROM attempts
+  WHERE course_id IN (2, 3, 4, 5, 6, 7, 8, 9) AND lesson_id IS NOT NULL
+  GROUP BY user_id, course_id, lesson_id
+), rollups AS (
+  SELECT lg.*, coalesce(lists.ids, []::BIGINT[]) AS top_weak_word_ids,
+         coalesce(lists.heads, []::VARCHAR[]) AS top_weak_headwords
+  FROM lg LEFT JOIN lists
+    ON lg.user_id IS NOT DISTINCT FROM lists.user_id
+   AND lg.course_id = lists.course_id AND lg.lesson_id = lists.lesson_id
+)
+SELECT user_id, course_id, lesson_id, top_weak_word_ids, top_weak_headwords FROM rollups

@@ -1,0 +1,6 @@
+-- Vocabulary headwords, as logged, that resolve to no word.
+SELECT headword, count(*) AS attempts, count(DISTINCT user_id) AS users, max(ts) AS last_seen
+FROM attempts a
+WHERE course_id IN (2, 3, 4, 5, 6, 7, 8, 9) AND headword IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM words w WHERE lower(w.headword) = lower(a.headword))
+GROUP BY headword

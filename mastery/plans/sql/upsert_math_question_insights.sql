@@ -1,0 +1,31 @@
+-- All-history math groups merged into the math insight table.
+WITH src AS (
+  SELECT user_id, lesson_id, CAST(question_id AS VARCHAR) AS question_id,
+       count(*) AS attempts_total,
+       count(*) FILTER (WHERE is_correct = FALSE) AS attempts_incorrect,
+       avg(CASE WHEN is_correct THEN 1 ELSE 0 END) AS accuracy_rate,
+       avg(response_ms) AS avg_response_ms,
+       max(ts) AS last_attempt_at,
+       max(ts) FILTER (WHERE is_correct = FALSE) AS last_incorrect_at,
+       0.7 * avg(CASE WHEN is_correct THEN 1 ELSE 0 END)
+         + 0.3 * (1 - avg(CASE WHEN is_correct THEN 1 ELSE 0 END)) AS weakness_score
+  FROM math_attempts
+  GROUP BY user_id, lesson_id, question_id
+)
+SELECT CASE WHEN t._t THEN t.user_id ELSE s.user_id END AS user_id,
+       CASE WHEN t._t THEN t.lesson_id ELSE s.lesson_id END AS lesson_id,
+       CASE WHEN t._t THEN t.question_id ELSE s.question_id END AS question_id,
+       CASE WHEN s._s THEN s.attempts_total ELSE t.attempts_total END AS attempts_total,
+       CASE WHEN s._s THEN s.attempts_incorrect ELSE t.attempts_incorrect END AS attempts_incorrect,
+       CASE WHEN s._s THEN s.accuracy_rate ELSE t.accuracy_rate END AS accuracy_rate,
+       CASE WHEN s._s THEN s.avg_response_ms ELSE t.avg_response_ms END AS avg_response_ms,
+       CASE WHEN s._s THEN s.last_attempt_at ELSE t.last_attempt_at END AS last_attempt_at,
+       CASE WHEN s._s THEN s.last_incorrect_at ELSE t.last_incorrect_at END AS last_incorrect_at,
+       CASE WHEN s._s THEN s.weakness_score ELSE t.weakness_score END AS weakness_score,
+       CASE WHEN s._s THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE t.evaluated_at END AS evaluated_at,
+       CASE WHEN s._s THEN 'phase1-v1' ELSE t.model_version END AS model_version
+FROM (SELECT *, TRUE AS _t FROM math_ai_question_insights) t
+FULL OUTER JOIN (SELECT *, TRUE AS _s FROM src) s
+    ON t.user_id IS NOT DISTINCT FROM s.user_id
+   AND t.lesson_id IS NOT DISTINCT FROM s.lesson_id
+   AND t.question_id IS NOT DISTINCT FROM s.question_id

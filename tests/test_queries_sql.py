@@ -1,0 +1,26 @@
+"""Every named job or report that has reference SQL matches it.
+
+The SQL files beside the jobs state each result independently, in DuckDB,
+over the same Parquet tables: the clean test tables and a small copy with
+NULLs, repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+import pytest
+
+from mastery.plans import queries as q
+from tests.compare import assert_same, duck, sql_text
+from tests.conftest import data_dir
+
+NAMES = sorted(p.name[:-4] for p in resources.files("mastery.plans").joinpath("sql").iterdir()
+               if p.name.endswith(".sql"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_sql(spark, name, folder):
+    base = data_dir(folder)
+    assert_same(getattr(q, name)(spark, base), duck(base), sql_text(name))
