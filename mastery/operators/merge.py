@@ -34,6 +34,32 @@ def source_col(c: str) -> str:
     return f"_src_{c}"
 
 
+def merge_key_names(keys: Sequence[str]) -> list[str]:
+    """Names of the NULL-free key columns :func:`with_merge_keys` adds."""
+    return [n for i in range(len(keys)) for n in (f"_key{i}", f"_key{i}_null")]
+
+
+def with_merge_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` plus NULL-free columns on which NULL-safe key equality is plain equality.
+
+    Each key ``k`` becomes ``coalesce(k, default)`` and ``k IS NULL``, which is
+    how Spark itself plans ``a <=> b``. Materialising them lets a step before
+    the merge (such as the window that keeps one row per key) partition by the
+    very columns the merge joins on, so the join reuses that partitioning
+    instead of shuffling the source again. Existing columns are kept.
+    """
+    names = merge_key_names(keys)
+    if set(names) <= set(df.columns):
+        return df
+    types = dict(df.dtypes)
+    cols = {}
+    for i, k in enumerate(keys):
+        default = F.lit("") if types[k] == "string" else F.lit(0).cast(types[k])
+        cols[names[2 * i]] = F.coalesce(F.col(k), default)
+        cols[names[2 * i + 1]] = F.col(k).isNull()
+    return df.withColumns(cols)
+
+
 def null_safe_on(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b,
                   [F.col(k).eqNullSafe(F.col(source_col(k))) for k in keys])
@@ -52,10 +78,13 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     """
     stamp = dict(stamp or {})
     cols = target.columns
-    t = target.withColumn(_T, F.lit(True))
-    s = source.select(*[F.col(c).alias(source_col(c)) for c in source.columns],
-                      F.lit(True).alias(_S))
-    j = t.join(s, null_safe_on(keys), "full_outer")
+    t = with_merge_keys(target, keys).withColumn(_T, F.lit(True))
+    src = with_merge_keys(source, keys)
+    s = src.select(*[F.col(c).alias(source_col(c)) for c in src.columns],
+                   F.lit(True).alias(_S))
+    on = reduce(lambda a, b: a & b,
+                [F.col(n) == F.col(source_col(n)) for n in merge_key_names(keys)])
+    j = t.join(s, on, "full_outer")
     matched_or_new = F.col(_S).isNotNull()
     stored = F.col(_T).isNotNull()
     out = []

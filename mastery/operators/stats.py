@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from mastery.functions.measures import combined_state, measures_from_state, row_state
 from mastery.operators.dimension import bounded_broadcast
+from mastery.operators.merge import merge_key_names, with_merge_keys
 from mastery.sources.marks import after_mark
 
 # Course ids of the vocabulary (synonym) app; other courses belong to other apps.
@@ -151,7 +152,8 @@ def math_question_stats(math_attempts: DataFrame, *,
     return question_text(finish(group_state(rows, MATH_KEYS), MATH_KEYS))
 
 
-def one_per_insight_key(stats: DataFrame, insight_keys: tuple[str, ...]) -> DataFrame:
+def one_per_insight_key(stats: DataFrame, insight_keys: tuple[str, ...],
+                        for_merge: bool = False) -> DataFrame:
     """Keep one group per insight key when a key is reached from two courses.
 
     The vocabulary insight tables are keyed without ``course_id``, yet a lesson
@@ -159,12 +161,17 @@ def one_per_insight_key(stats: DataFrame, insight_keys: tuple[str, ...]) -> Data
     ``last_attempt_at`` wins (NULL counts as oldest), then the lowest
     ``course_id``. NULL keys compare equal, as window partitions treat them.
     Spark limits the window to its first row per key before and after the
-    shuffle, so only winners cross the network.
+    shuffle, so only winners cross the network. The window is partitioned by
+    the NULL-free key columns a merge joins on; with ``for_merge`` they stay
+    in the result, so the merge that follows does not shuffle the winners
+    again.
     """
-    w = Window.partitionBy(*insight_keys).orderBy(
+    keyed = with_merge_keys(stats, insight_keys)
+    w = Window.partitionBy(*merge_key_names(insight_keys)).orderBy(
         F.col("last_attempt_at").desc_nulls_last(), F.col("course_id").asc_nulls_last())
-    return (stats.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    out = (keyed.withColumn("_rank", F.row_number().over(w))
+           .where(F.col("_rank") == 1).drop("_rank"))
+    return out if for_merge else out.drop(*merge_key_names(insight_keys))
 
 
 def synonym_key_collisions(word_stats: DataFrame) -> DataFrame:

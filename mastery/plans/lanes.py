@@ -105,7 +105,7 @@ class Lane:
         """At most one group per insight key, ready to merge."""
         if self.group_keys == self.insight_keys:
             return stats
-        return one_per_insight_key(stats, self.insight_keys)
+        return one_per_insight_key(stats, self.insight_keys, for_merge=True)
 
     def merge(self, target: DataFrame, source: DataFrame, stamp: RunStamp) -> DataFrame:
         return upsert(target, source, self.insight_keys,
@@ -187,7 +187,7 @@ def merge_lessons(store: SnapshotStore, stamp: RunStamp, word_groups: DataFrame,
     rollups = lesson_rollups(store.read("attempts"), store.read("words"), word_groups)
     source = one_per_insight_key(
         rollups if limit is None else most_recent(rollups, LESSON_GROUP_KEYS, limit),
-        LESSON_INSIGHT_KEYS)
+        LESSON_INSIGHT_KEYS, for_merge=True)
     seen = Observation("synonym_lessons_written")
     source = source.observe(seen, F.count(F.lit(1)).alias("written"))
     merged = upsert(store.read(LESSON_TABLE), source, LESSON_INSIGHT_KEYS,

@@ -109,7 +109,7 @@ def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame,
                                                        "response_ms", "ts")
         lesson_state = _fold_state(store, LESSON_STATE, lesson_rows, LESSON_GROUP_KEYS, version)
         rollups = rollups_from_states(lesson_state, weakest_words(lane.stats(state), words))
-        source = one_per_insight_key(rollups, LESSON_INSIGHT_KEYS)
+        source = one_per_insight_key(rollups, LESSON_INSIGHT_KEYS, for_merge=True)
         merged = upsert(_base(store, LESSON_TABLE), source, LESSON_INSIGHT_KEYS,
                         stamp=stamp.columns(True), insert_only=("course_id",),
                         preserve=("summary_text",))
