@@ -171,14 +171,26 @@ def lane_groups(store: SnapshotStore, lane: Lane, since: int | None = None) -> D
     return store.write(f"stage_{lane.name}_groups", lane.stats(state))
 
 
+def _observed_rows(seen: Observation, source: DataFrame) -> int:
+    """Rows an observation counted while the merge ran.
+
+    When the source is empty, adaptive execution may prune the observed branch
+    and report nothing; counting the (empty) source then costs nothing.
+    """
+    try:
+        return int(seen.get["written"])
+    except Exception:
+        return source.count()
+
+
 def merge_groups(store: SnapshotStore, lane: Lane, groups: DataFrame, stamp: RunStamp,
                  limit: int | None = None) -> int:
     """Merge (optionally the ``limit`` most recent) groups; rows submitted."""
     source = lane.source(groups if limit is None else lane.recent(groups, limit))
     seen = Observation(f"{lane.name}_written")
-    source = source.observe(seen, F.count(F.lit(1)).alias("written"))
-    store.write(lane.insight_table, lane.merge(store.read(lane.insight_table), source, stamp))
-    return int(seen.get["written"])
+    observed = source.observe(seen, F.count(F.lit(1)).alias("written"))
+    store.write(lane.insight_table, lane.merge(store.read(lane.insight_table), observed, stamp))
+    return _observed_rows(seen, source)
 
 
 def merge_lessons(store: SnapshotStore, stamp: RunStamp, word_groups: DataFrame,
@@ -189,12 +201,12 @@ def merge_lessons(store: SnapshotStore, stamp: RunStamp, word_groups: DataFrame,
         rollups if limit is None else most_recent(rollups, LESSON_GROUP_KEYS, limit),
         LESSON_INSIGHT_KEYS, for_merge=True)
     seen = Observation("synonym_lessons_written")
-    source = source.observe(seen, F.count(F.lit(1)).alias("written"))
-    merged = upsert(store.read(LESSON_TABLE), source, LESSON_INSIGHT_KEYS,
+    observed = source.observe(seen, F.count(F.lit(1)).alias("written"))
+    merged = upsert(store.read(LESSON_TABLE), observed, LESSON_INSIGHT_KEYS,
                     stamp=stamp.columns(True), insert_only=("course_id",),
                     preserve=("summary_text",))
     store.write(LESSON_TABLE, merged)
-    return int(seen.get["written"])
+    return _observed_rows(seen, source)
 
 
 def advance_mark(store: SnapshotStore, job: str, mark: int | None) -> None:
