@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of a pruned projection, so it
-    stays cheap even when the table turns out to be large.
+    stays cheap even when the table turns out to be large. A job that joins the
+    same dimension several times checks once and passes the answer on.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, fits: bool | None = None,
+                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it passes (or passed) the size check."""
+    if fits is None:
+        fits = fits_broadcast(df, max_rows)
+    return F.broadcast(df) if fits else df

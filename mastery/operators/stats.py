@@ -58,20 +58,23 @@ def vocabulary_attempts(attempts: DataFrame,
 
 def resolve_headwords(attempts: DataFrame, words: DataFrame, *,
                       courses: tuple[int, ...] = VOCABULARY_COURSES,
-                      since: int | None = None) -> DataFrame:
+                      since: int | None = None,
+                      small_words: bool | None = None) -> DataFrame:
     """Attach the canonical ``word_id`` to each vocabulary attempt.
 
     An attempt matches every word whose headword equals its own after both are
     lower-cased (no trimming or other normalisation). Unknown headwords drop
     out; a headword held by two word ids yields one row per id. The word
     dimension is broadcast when its size check passes, so the large attempt
-    log is never shuffled for the join.
+    log is never shuffled for the join. ``small_words`` passes on the result
+    of an earlier size check of ``words``.
     """
     a = _where(vocabulary_attempts(attempts, courses),
                F.col("headword").isNotNull(), after_mark("ts", since))
     w = (words.where(F.col("headword").isNotNull())
          .select("word_id", F.lower("headword").alias("_match")))
-    joined = a.join(bounded_broadcast(w), F.lower(a["headword"]) == F.col("_match"), "inner")
+    joined = a.join(bounded_broadcast(w, small_words),
+                    F.lower(a["headword"]) == F.col("_match"), "inner")
     return joined.select("user_id", "course_id", "lesson_id", "headword", "word_id",
                          *ATTEMPT_VALUES)
 
@@ -124,9 +127,11 @@ def question_text(df: DataFrame) -> DataFrame:
 
 def synonym_word_stats(attempts: DataFrame, words: DataFrame, *,
                        since: int | None = None,
-                       courses: tuple[int, ...] = VOCABULARY_COURSES) -> DataFrame:
+                       courses: tuple[int, ...] = VOCABULARY_COURSES,
+                       small_words: bool | None = None) -> DataFrame:
     """Word measures per (user_id, course_id, lesson_id, word_id)."""
-    rows = resolve_headwords(attempts, words, courses=courses, since=since)
+    rows = resolve_headwords(attempts, words, courses=courses, since=since,
+                             small_words=small_words)
     return finish(group_state(rows, WORD_GROUP_KEYS), WORD_GROUP_KEYS)
 
 

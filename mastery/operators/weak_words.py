@@ -37,7 +37,7 @@ _WEAK = T.StructType([
 
 
 def weakest_words(word_stats: DataFrame, words: DataFrame,
-                  k: int = WEAK_WORDS_PER_LESSON) -> DataFrame:
+                  k: int = WEAK_WORDS_PER_LESSON, small_words: bool | None = None) -> DataFrame:
     """The ``k`` weakest words of each lesson, one row per (lesson group, rank).
 
     ``word_stats`` holds word measures per (user_id, course_id, lesson_id,
@@ -53,7 +53,8 @@ def weakest_words(word_stats: DataFrame, words: DataFrame,
               .select(*LESSON_GROUP_KEYS, "word_id", "accuracy_rate", "attempts_incorrect")
               .withColumn("rank", F.row_number().over(w))
               .where(F.col("rank") <= k))
-    names = bounded_broadcast(words.select("word_id", F.col("headword").alias("word_headword")))
+    names = bounded_broadcast(
+        words.select("word_id", F.col("headword").alias("word_headword")), small_words)
     return (ranked.join(names, "word_id", "left")
             .select(*LESSON_GROUP_KEYS, "rank", "word_id", "word_headword"))
 
@@ -85,13 +86,13 @@ def rollups_from_states(lesson_states: DataFrame, weak: DataFrame) -> DataFrame:
 
 
 def lesson_rollups(attempts: DataFrame, words: DataFrame, word_stats: DataFrame,
-                   k: int = WEAK_WORDS_PER_LESSON) -> DataFrame:
+                   k: int = WEAK_WORDS_PER_LESSON, small_words: bool | None = None) -> DataFrame:
     """Lesson measures with the weak-word lists, over all history.
 
     ``word_stats`` are the vocabulary word measures the lists rank.
     """
     lessons = state_rows(lesson_attempts(attempts), LESSON_GROUP_KEYS)
-    return rollups_from_states(lessons, weakest_words(word_stats, words, k))
+    return rollups_from_states(lessons, weakest_words(word_stats, words, k, small_words))
 
 
 def top_weak_words(rollups: DataFrame) -> DataFrame:

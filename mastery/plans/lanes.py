@@ -29,9 +29,10 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastery.operators.dimension import BROADCAST_MAX_ROWS
 from mastery.operators.merge import stamp_columns, upsert
 from mastery.operators.recent import LEGACY_GROUP_LIMIT, most_recent
 from mastery.operators.stats import (
@@ -87,10 +88,11 @@ class Lane:
     reads: tuple[str, ...] = field(default=())
 
     def rows(self, attempts: DataFrame, words: DataFrame | None = None,
-             since: int | None = None) -> DataFrame:
+             since: int | None = None, small_words: bool | None = None) -> DataFrame:
         """The attempt rows this lane counts, keyed by its group keys."""
         if self.name == "synonym":
-            return resolve_headwords(attempts, words, since=since).select(
+            return resolve_headwords(attempts, words, since=since,
+                                     small_words=small_words).select(
                 *self.group_keys, "is_correct", "response_ms", "ts")
         if self.name == "spelling":
             return spelling_rows(attempts, since)
@@ -146,67 +148,59 @@ class LaneReport:
         return asdict(self)
 
 
-def coverage(stats: DataFrame) -> dict:
-    """Learners, lessons, attempts and groups behind a set of group statistics.
+def coverage(stats: DataFrame, insight_keys: tuple[str, ...]) -> dict:
+    """Learners, lessons, attempts, groups and insight keys behind group statistics.
 
     One small aggregate over the groups, not over the raw attempts; the
     distinct counts are exact (see :mod:`mastery.operators.counts` for the
-    approximate variant).
+    approximate variant). ``keys`` counts distinct insight keys, NULL equal to
+    NULL: the rows a full merge submits.
     """
     r = stats.agg(
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("lesson_id").alias("lessons"),
         F.coalesce(F.sum("attempts_total"), F.lit(0)).cast("long").alias("attempts"),
         F.count(F.lit(1)).alias("groups"),
+        F.count_distinct(F.struct(*insight_keys)).alias("keys"),
         F.unix_micros(F.max("last_attempt_at")).alias("mark"),
     ).first()
     return r.asDict()
 
 
+def small_words(store: SnapshotStore) -> bool:
+    """Whether the word dimension passes the broadcast size check (checked once)."""
+    return store.dimension_fits("words", BROADCAST_MAX_ROWS)
+
+
 def lane_groups(store: SnapshotStore, lane: Lane, since: int | None = None) -> DataFrame:
     """Group statistics of a lane, staged as a snapshot and read back."""
     attempts = store.read(lane.attempts_table)
-    words = store.read("words") if lane.name == "synonym" else None
-    state = group_state(lane.rows(attempts, words, since), lane.group_keys)
+    words, small = (store.read("words"), small_words(store)) if lane.name == "synonym" else (
+        None, None)
+    state = group_state(lane.rows(attempts, words, since, small), lane.group_keys)
     return store.write(f"stage_{lane.name}_groups", lane.stats(state))
 
 
-def _observed_rows(seen: Observation, source: DataFrame) -> int:
-    """Rows an observation counted while the merge ran.
-
-    When the source is empty, adaptive execution may prune the observed branch
-    and report nothing; counting the (empty) source then costs nothing.
-    """
-    try:
-        return int(seen.get["written"])
-    except Exception:
-        return source.count()
-
-
 def merge_groups(store: SnapshotStore, lane: Lane, groups: DataFrame, stamp: RunStamp,
-                 limit: int | None = None) -> int:
-    """Merge (optionally the ``limit`` most recent) groups; rows submitted."""
+                 limit: int | None = None) -> DataFrame:
+    """Merge (optionally the ``limit`` most recent) groups; returns the source merged."""
     source = lane.source(groups if limit is None else lane.recent(groups, limit))
-    seen = Observation(f"{lane.name}_written")
-    observed = source.observe(seen, F.count(F.lit(1)).alias("written"))
-    store.write(lane.insight_table, lane.merge(store.read(lane.insight_table), observed, stamp))
-    return _observed_rows(seen, source)
+    store.write(lane.insight_table, lane.merge(store.read(lane.insight_table), source, stamp))
+    return source
 
 
 def merge_lessons(store: SnapshotStore, stamp: RunStamp, word_groups: DataFrame,
-                  limit: int | None = None) -> int:
+                  limit: int | None = None) -> None:
     """Merge lesson rollups, with weak-word lists ranked over ``word_groups``."""
-    rollups = lesson_rollups(store.read("attempts"), store.read("words"), word_groups)
+    rollups = lesson_rollups(store.read("attempts"), store.read("words"), word_groups,
+                             small_words=small_words(store))
     source = one_per_insight_key(
         rollups if limit is None else most_recent(rollups, LESSON_GROUP_KEYS, limit),
         LESSON_INSIGHT_KEYS, for_merge=True)
-    seen = Observation("synonym_lessons_written")
-    observed = source.observe(seen, F.count(F.lit(1)).alias("written"))
-    merged = upsert(store.read(LESSON_TABLE), observed, LESSON_INSIGHT_KEYS,
+    merged = upsert(store.read(LESSON_TABLE), source, LESSON_INSIGHT_KEYS,
                     stamp=stamp.columns(True), insert_only=("course_id",),
                     preserve=("summary_text",))
     store.write(LESSON_TABLE, merged)
-    return _observed_rows(seen, source)
 
 
 def advance_mark(store: SnapshotStore, job: str, mark: int | None) -> None:
@@ -226,12 +220,13 @@ def run_lane(store: SnapshotStore, lane: Lane, stamp: RunStamp, *,
     since = None if mode == "full" else read_mark(store.read(MARKS_TABLE), lane.job)
     limit = LEGACY_GROUP_LIMIT if mode == "legacy" else None
     groups = lane_groups(store, lane, since)
-    written = merge_groups(store, lane, groups, stamp, limit)
+    source = merge_groups(store, lane, groups, stamp, limit)
     if lane.name == "synonym" and lessons:
         history = groups if since is None else synonym_word_stats(
-            store.read("attempts"), store.read("words"))
+            store.read("attempts"), store.read("words"), small_words=small_words(store))
         merge_lessons(store, stamp, history, limit)
-    cov = coverage(groups)
+    cov = coverage(groups, lane.insight_keys)
+    written = cov["keys"] if limit is None else source.count()
     mark = stamp.as_of_micros if mode == "legacy" else cov["mark"]
     advance_mark(store, lane.job, mark)
     return LaneReport(lane.name, "SUCCESS", cov["users"], cov["lessons"], cov["attempts"],

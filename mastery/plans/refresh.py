@@ -37,7 +37,7 @@ from mastery.operators.stats import (
     state_rows)
 from mastery.operators.weak_words import rollups_from_states, weakest_words
 from mastery.plans.lanes import (
-    LESSON_TABLE, MARKS_TABLE, Lane, LaneReport, RunStamp, advance_mark)
+    LESSON_TABLE, MARKS_TABLE, Lane, LaneReport, RunStamp, advance_mark, small_words)
 from mastery.sources.marks import mark_literal, read_mark
 from mastery.sources.store import SnapshotStore
 
@@ -66,6 +66,7 @@ def _read_state(store: SnapshotStore, table: str, rows: DataFrame, keys: tuple[s
 
 def _fold_state(store: SnapshotStore, table: str, rows: DataFrame, keys: tuple[str, ...],
                 version: int | None) -> DataFrame:
+    """Add ``rows`` to the state before ``version`` and commit it as ``version``."""
     old = _read_state(store, table, rows, keys, version)
     new = combine(old.select(*keys, *STATE_COLUMNS).unionByName(state_rows(rows, keys)), keys)
     return store.write(table, new, version)
@@ -82,6 +83,12 @@ def _base(store: SnapshotStore, table: str) -> DataFrame:
 PROGRESS_SCHEMA = "rows long, late long, newest long, state_newest long"
 
 
+def _delta_counts(rows: DataFrame, prev_newest: int | None) -> list[Column]:
+    return [F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("ts") <= mark_literal(prev_newest)).alias("late"),
+            F.max(F.unix_micros("ts")).alias("newest")]
+
+
 def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame, *,
          lessons: bool = False, version: int | None = None) -> dict:
     """Add the states of ``attempts`` (raw attempt rows, already bounded by the
@@ -89,17 +96,19 @@ def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame,
 
     Records, in the lane's progress table, the attempts folded in, how many of
     them were late (not newer than the newest attempt the state already held),
-    the newest attempt of the delta and of the whole state.
+    the newest attempt of the delta and of the whole state. A version whose
+    progress row already committed was folded completely before and is not
+    repeated.
     """
-    words = store.read("words") if lane.name == "synonym" else None
-    rows = lane.rows(attempts, words)
     progress = progress_table(lane)
+    if version is not None and version in store.versions(progress):
+        return store.read(progress, before=version + 1).first().asDict()
+    words = store.read("words") if lane.name == "synonym" else None
+    small = small_words(store) if words is not None else None
+    rows = lane.rows(attempts, words, small_words=small)
     prev = (store.read(progress, before=version).agg(F.max("state_newest")).first()[0]
             if store.latest_version(progress, version) is not None else None)
-    counts = rows.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("ts") <= mark_literal(prev)).alias("late"),
-        F.unix_micros(F.max("ts")).alias("newest")).first().asDict()
+    counts = rows.agg(*_delta_counts(rows, prev)).first().asDict()
     state = _fold_state(store, state_table(lane), rows, lane.group_keys, version)
     store.write(lane.insight_table,
                 lane.merge(_base(store, lane.insight_table), lane.source(lane.stats(state)),
@@ -107,8 +116,10 @@ def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame,
     if lessons and lane.name == "synonym":
         lesson_rows = lesson_attempts(attempts).select(*LESSON_GROUP_KEYS, "is_correct",
                                                        "response_ms", "ts")
-        lesson_state = _fold_state(store, LESSON_STATE, lesson_rows, LESSON_GROUP_KEYS, version)
-        rollups = rollups_from_states(lesson_state, weakest_words(lane.stats(state), words))
+        lesson_state = _fold_state(store, LESSON_STATE, lesson_rows, LESSON_GROUP_KEYS,
+                                   version)
+        rollups = rollups_from_states(
+            lesson_state, weakest_words(lane.stats(state), words, small_words=small))
         source = one_per_insight_key(rollups, LESSON_INSIGHT_KEYS, for_merge=True)
         merged = upsert(_base(store, LESSON_TABLE), source, LESSON_INSIGHT_KEYS,
                         stamp=stamp.columns(True), insert_only=("course_id",),

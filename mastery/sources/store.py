@@ -60,6 +60,7 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.seed = seed
         self.seed_tables = seed_tables
+        self._fits: dict[tuple[str, int], bool] = {}
 
     # -- file system --------------------------------------------------------
     def _path(self, path: str):
@@ -122,19 +123,40 @@ class SnapshotStore:
             raise KeyError(f"no snapshot, seed or schema for table {table!r}")
         return self.spark.createDataFrame([], schema)
 
-    def write(self, table: str, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Commit ``df`` as a new snapshot of ``table`` and return it, read back.
+    def commit(self, table: str, df: DataFrame, version: int | None = None) -> tuple[str, bool]:
+        """Commit ``df`` as snapshot ``version`` of ``table``.
 
         ``version`` defaults to one past the newest. If that version already
-        committed (a replayed write), the existing snapshot is kept. Reading the
-        written files back cuts the lineage, so later steps start from storage
-        rather than recomputing the plan.
+        committed (a replayed write), the existing snapshot is kept. Returns
+        the snapshot's folder and whether this call wrote it.
         """
         committed = self._committed(table)
         if version is None:
             version = (max(committed) + 1) if committed else 1
-        if version not in committed:
-            path = f"{self.root}/{table}/v{version:012d}-{uuid.uuid4().hex[:8]}"
-            df.write.mode("errorifexists").parquet(path)
-            committed[version] = path
-        return self.spark.read.schema(df.schema).parquet(committed[version])
+        if version in committed:
+            return committed[version], False
+        path = f"{self.root}/{table}/v{version:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path, True
+
+    def write(self, table: str, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Commit ``df`` (see :meth:`commit`) and return the snapshot, read back.
+
+        Reading the written files back cuts the lineage, so later steps start
+        from storage rather than recomputing the plan.
+        """
+        path, _ = self.commit(table, df, version)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def dimension_fits(self, table: str, max_rows: int) -> bool:
+        """Whether ``table`` (as read now) has at most ``max_rows`` rows.
+
+        Snapshots never change, so the answer is remembered per store for the
+        snapshot it was computed on.
+        """
+        committed = self._committed(table)
+        source = committed[max(committed)] if committed else table_path(self.seed or "", table)
+        key = (source, max_rows)
+        if key not in self._fits:
+            self._fits[key] = self.read(table).limit(max_rows + 1).count() <= max_rows
+        return self._fits[key]
