@@ -20,7 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastery.operators import audits, counts
+from mastery.operators import audits, counts, overview
 from mastery.functions.text import json_ids
 from mastery.operators.stats import (
     LESSON_INSIGHT_KEYS, MATH_KEYS, SPELLING_KEYS, WORD_GROUP_KEYS, WORD_INSIGHT_KEYS,
@@ -374,3 +374,10 @@ def refresh_cumulative_spelling_words(spark: SparkSession, base: str) -> DataFra
 def refresh_cumulative_math_questions(spark: SparkSession, base: str) -> DataFrame:
     """Two incremental runs keeping lifetime math totals."""
     return _cumulative(spark, base, MATH)
+
+
+def learner_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Per learner and subject: attempts, accuracy, mean time, newest attempt, lessons."""
+    return overview.learner_overview(_t(spark, base, "attempts"),
+                                     _t(spark, base, "spelling_attempts"),
+                                     _t(spark, base, "math_attempts"))
