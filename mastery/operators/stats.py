@@ -25,7 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastery.functions.measures import combined_state, measures_from_state, row_state
+from mastery.functions.measures import (
+    STATE_COLUMNS, combined_state, measures_from_state, row_state)
 from mastery.operators.dimension import bounded_broadcast
 from mastery.operators.merge import merge_key_names, with_merge_keys
 from mastery.sources.marks import after_mark
@@ -157,6 +158,44 @@ def math_question_stats(math_attempts: DataFrame, *,
     return question_text(finish(group_state(rows, MATH_KEYS), MATH_KEYS))
 
 
+HEADWORD_KEYS = ("user_id", "course_id", "lesson_id", "headword_key")
+
+
+def headword_states(attempts: DataFrame, *,
+                    courses: tuple[int, ...] = VOCABULARY_COURSES) -> DataFrame:
+    """Vocabulary attempts reduced once to states per (user, course, lesson,
+    lower-cased headword).
+
+    Both vocabulary outputs derive from this one aggregate, so the largest log
+    is scanned and shuffled once per run: word groups join these (far fewer)
+    rows to the word dimension and add them up per word id
+    (:func:`word_groups_from_headwords`), and lesson groups add them up across
+    headwords (:func:`lesson_states_from_headwords`). States are sums and
+    maxima, so both are exactly what aggregating the raw attempts would give.
+    """
+    rows = vocabulary_attempts(attempts, courses).select(
+        "user_id", "course_id", "lesson_id", F.lower("headword").alias("headword_key"),
+        *row_state())
+    return combine(rows, HEADWORD_KEYS)
+
+
+def word_groups_from_headwords(states: DataFrame, words: DataFrame,
+                               small_words: bool | None = None) -> DataFrame:
+    """Word measures per (user_id, course_id, lesson_id, word_id) from headword states."""
+    w = (words.where(F.col("headword").isNotNull())
+         .select("word_id", F.lower("headword").alias("_match")))
+    joined = states.join(bounded_broadcast(w, small_words),
+                         F.col("headword_key") == F.col("_match"), "inner")
+    return finish(combine(joined.select(*WORD_GROUP_KEYS, *STATE_COLUMNS), WORD_GROUP_KEYS),
+                  WORD_GROUP_KEYS)
+
+
+def lesson_states_from_headwords(states: DataFrame) -> DataFrame:
+    """Lesson state rows (several per lesson) from headword states."""
+    return states.where(F.col("lesson_id").isNotNull()).select(*LESSON_GROUP_KEYS,
+                                                                 *STATE_COLUMNS)
+
+
 def one_per_insight_key(stats: DataFrame, insight_keys: tuple[str, ...],
                         for_merge: bool = False) -> DataFrame:
     """Keep one group per insight key when a key is reached from two courses.

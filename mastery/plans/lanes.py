@@ -20,8 +20,11 @@ Three run modes share one code path:
 
 Group statistics are written once as a staging snapshot; the merge, the
 coverage counts and the new mark all read that snapshot instead of
-recomputing the aggregate. Each table write is an atomic snapshot, and a mark
-moves only after its lane's tables are written.
+recomputing the aggregate. A full vocabulary run reads the attempt log once:
+it stages states per (learner, course, lesson, lower-cased headword), from
+which both the word groups and the lesson measures are added up. Each table
+write is an atomic snapshot, and a mark moves only after its lane's tables are
+written.
 """
 
 from __future__ import annotations
@@ -37,9 +40,10 @@ from mastery.operators.merge import stamp_columns, upsert
 from mastery.operators.recent import LEGACY_GROUP_LIMIT, most_recent
 from mastery.operators.stats import (
     LESSON_GROUP_KEYS, LESSON_INSIGHT_KEYS, MATH_KEYS, SPELLING_KEYS, WORD_GROUP_KEYS,
-    WORD_INSIGHT_KEYS, finish, group_state, math_rows, one_per_insight_key,
-    question_text, resolve_headwords, spelling_rows, synonym_word_stats)
-from mastery.operators.weak_words import lesson_rollups
+    WORD_INSIGHT_KEYS, finish, group_state, headword_states, lesson_states_from_headwords,
+    math_rows, one_per_insight_key, question_text, resolve_headwords, spelling_rows,
+    synonym_word_stats, word_groups_from_headwords)
+from mastery.operators.weak_words import lesson_rollups, rollups_from_states, weakest_words
 from mastery.sources.marks import (
     MATH_JOB, SPELLING_JOB, SYNONYM_JOB, mark_literal, read_mark, with_marks)
 from mastery.sources.store import SnapshotStore
@@ -172,8 +176,21 @@ def small_words(store: SnapshotStore) -> bool:
     return store.dimension_fits("words", BROADCAST_MAX_ROWS)
 
 
-def lane_groups(store: SnapshotStore, lane: Lane, since: int | None = None) -> DataFrame:
-    """Group statistics of a lane, staged as a snapshot and read back."""
+def vocabulary_headwords(store: SnapshotStore) -> DataFrame:
+    """All-history vocabulary headword states, staged as a snapshot and read back."""
+    return store.write("stage_synonym_headwords", headword_states(store.read("attempts")))
+
+
+def lane_groups(store: SnapshotStore, lane: Lane, since: int | None = None,
+                headwords: DataFrame | None = None) -> DataFrame:
+    """Group statistics of a lane, staged as a snapshot and read back.
+
+    For the vocabulary lane, ``headwords`` (all-history headword states) lets
+    the word groups come from the staged states instead of the raw log.
+    """
+    if headwords is not None:
+        groups = word_groups_from_headwords(headwords, store.read("words"), small_words(store))
+        return store.write(f"stage_{lane.name}_groups", groups)
     attempts = store.read(lane.attempts_table)
     words, small = (store.read("words"), small_words(store)) if lane.name == "synonym" else (
         None, None)
@@ -190,10 +207,18 @@ def merge_groups(store: SnapshotStore, lane: Lane, groups: DataFrame, stamp: Run
 
 
 def merge_lessons(store: SnapshotStore, stamp: RunStamp, word_groups: DataFrame,
-                  limit: int | None = None) -> None:
-    """Merge lesson rollups, with weak-word lists ranked over ``word_groups``."""
-    rollups = lesson_rollups(store.read("attempts"), store.read("words"), word_groups,
-                             small_words=small_words(store))
+                  limit: int | None = None, headwords: DataFrame | None = None) -> None:
+    """Merge lesson rollups, with weak-word lists ranked over ``word_groups``.
+
+    Lesson measures come from ``headwords`` (staged headword states) when
+    given, else from the raw attempt log.
+    """
+    words, small = store.read("words"), small_words(store)
+    if headwords is not None:
+        rollups = rollups_from_states(lesson_states_from_headwords(headwords),
+                                      weakest_words(word_groups, words, small_words=small))
+    else:
+        rollups = lesson_rollups(store.read("attempts"), words, word_groups, small_words=small)
     source = one_per_insight_key(
         rollups if limit is None else most_recent(rollups, LESSON_GROUP_KEYS, limit),
         LESSON_INSIGHT_KEYS, for_merge=True)
@@ -219,12 +244,15 @@ def run_lane(store: SnapshotStore, lane: Lane, stamp: RunStamp, *,
         raise ValueError(f"unknown mode {mode!r}")
     since = None if mode == "full" else read_mark(store.read(MARKS_TABLE), lane.job)
     limit = LEGACY_GROUP_LIMIT if mode == "legacy" else None
-    groups = lane_groups(store, lane, since)
+    # A full vocabulary run reads the attempt log once, into headword states.
+    shared = lane.name == "synonym" and since is None
+    headwords = vocabulary_headwords(store) if shared else None
+    groups = lane_groups(store, lane, since, headwords)
     source = merge_groups(store, lane, groups, stamp, limit)
     if lane.name == "synonym" and lessons:
         history = groups if since is None else synonym_word_stats(
             store.read("attempts"), store.read("words"), small_words=small_words(store))
-        merge_lessons(store, stamp, history, limit)
+        merge_lessons(store, stamp, history, limit, headwords)
     cov = coverage(groups, lane.insight_keys)
     written = cov["keys"] if limit is None else source.count()
     mark = stamp.as_of_micros if mode == "legacy" else cov["mark"]
