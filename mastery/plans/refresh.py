@@ -5,7 +5,9 @@ totals with the totals of the latest delta. This module keeps, instead, a
 running *state* per group (exact counts, response-time sum and maxima, see
 :mod:`mastery.functions.measures`) in the store. Each run adds the new
 attempts' states to it, so the published measures always equal a full
-recompute, while a run reads only the attempts after the mark.
+recompute, while a run reads only the attempts after the mark. The
+vocabulary lane keeps its state per lower-cased headword and resolves words
+when publishing, so one state serves the word and the lesson tables.
 
 Publication merges the whole state into the *base* table, the insight table
 as it stood when the state was started. The published table is therefore a
@@ -33,8 +35,8 @@ from pyspark.sql import functions as F
 from mastery.functions.measures import STATE_COLUMNS
 from mastery.operators.merge import upsert
 from mastery.operators.stats import (
-    LESSON_GROUP_KEYS, LESSON_INSIGHT_KEYS, combine, lesson_attempts, one_per_insight_key,
-    state_rows)
+    HEADWORD_KEYS, LESSON_INSIGHT_KEYS, combine, lesson_states_from_headwords,
+    one_per_insight_key, state_rows, vocabulary_attempts, word_groups_from_headwords)
 from mastery.operators.weak_words import rollups_from_states, weakest_words
 from mastery.plans.lanes import (
     LESSON_TABLE, MARKS_TABLE, Lane, LaneReport, RunStamp, advance_mark, small_words)
@@ -46,9 +48,6 @@ def state_table(lane: Lane) -> str:
     return f"state_{lane.name}_groups"
 
 
-LESSON_STATE = "state_synonym_lessons"
-
-
 def base_table(table: str) -> str:
     return f"base_{table}"
 
@@ -103,23 +102,31 @@ def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame,
     progress = progress_table(lane)
     if version is not None and version in store.versions(progress):
         return store.read(progress, before=version + 1).first().asDict()
-    words = store.read("words") if lane.name == "synonym" else None
-    small = small_words(store) if words is not None else None
-    rows = lane.rows(attempts, words, small_words=small)
+    if lane.name == "synonym":
+        # The vocabulary state is kept per lower-cased headword: word groups and
+        # lesson measures are both added up from it when publishing, and a
+        # change to the word dimension applies to all history at the next run.
+        words, small = store.read("words"), small_words(store)
+        keys = HEADWORD_KEYS
+        rows = vocabulary_attempts(attempts).select(
+            "user_id", "course_id", "lesson_id", F.lower("headword").alias("headword_key"),
+            "is_correct", "response_ms", "ts")
+    else:
+        keys, rows = lane.group_keys, lane.rows(attempts)
     prev = (store.read(progress, before=version).agg(F.max("state_newest")).first()[0]
             if store.latest_version(progress, version) is not None else None)
     counts = rows.agg(*_delta_counts(rows, prev)).first().asDict()
-    state = _fold_state(store, state_table(lane), rows, lane.group_keys, version)
+    state = _fold_state(store, state_table(lane), rows, keys, version)
+    if lane.name == "synonym":
+        word_stats = word_groups_from_headwords(state, words, small)
+    else:
+        word_stats = lane.stats(state)
     store.write(lane.insight_table,
-                lane.merge(_base(store, lane.insight_table), lane.source(lane.stats(state)),
-                           stamp), version)
+                lane.merge(_base(store, lane.insight_table), lane.source(word_stats), stamp),
+                version)
     if lessons and lane.name == "synonym":
-        lesson_rows = lesson_attempts(attempts).select(*LESSON_GROUP_KEYS, "is_correct",
-                                                       "response_ms", "ts")
-        lesson_state = _fold_state(store, LESSON_STATE, lesson_rows, LESSON_GROUP_KEYS,
-                                   version)
-        rollups = rollups_from_states(
-            lesson_state, weakest_words(lane.stats(state), words, small_words=small))
+        rollups = rollups_from_states(lesson_states_from_headwords(state),
+                                      weakest_words(word_stats, words, small_words=small))
         source = one_per_insight_key(rollups, LESSON_INSIGHT_KEYS, for_merge=True)
         merged = upsert(_base(store, LESSON_TABLE), source, LESSON_INSIGHT_KEYS,
                         stamp=stamp.columns(True), insert_only=("course_id",),
