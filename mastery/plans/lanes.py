@@ -261,25 +261,61 @@ def run_lane(store: SnapshotStore, lane: Lane, stamp: RunStamp, *,
                       cov["groups"], written, mark)
 
 
+RUNS_TABLE = "lane_runs"
+RUNS_SCHEMA = ("job_run_id string, lane string, mode string, status string, users long, "
+               "lessons long, attempts long, groups long, written long, mark long, "
+               "evaluated_at timestamp, error string")
+REPORT_SCHEMA = ("lane string, status string, users long, lessons long, attempts long, "
+                 "groups long, written long")
+
+
+def record_run(store: SnapshotStore, stamp: RunStamp, mode: str, report: LaneReport) -> None:
+    """Append one lane outcome to the run ledger (a new snapshot of it)."""
+    row = store.spark.createDataFrame(
+        [(stamp.job_run_id, report.lane, mode, report.status, report.users, report.lessons,
+          report.attempts, report.groups, report.written, report.mark, None, report.error)],
+        RUNS_SCHEMA).withColumn("evaluated_at", stamp.as_of_col())
+    runs = (store.read(RUNS_TABLE).unionByName(row) if store.latest_version(RUNS_TABLE)
+            else row)
+    store.write(RUNS_TABLE, runs)
+
+
+def finished_lanes(store: SnapshotStore, stamp: RunStamp, mode: str) -> dict[str, LaneReport]:
+    """Lanes the ledger shows as finished for this run id and mode."""
+    if stamp.job_run_id is None or store.latest_version(RUNS_TABLE) is None:
+        return {}
+    rows = (store.read(RUNS_TABLE)
+            .where((F.col("job_run_id") == stamp.job_run_id) & (F.col("mode") == mode)
+                   & (F.col("status") == "SUCCESS"))
+            .collect())
+    return {r["lane"]: LaneReport(r["lane"], r["status"], r["users"], r["lessons"],
+                                  r["attempts"], r["groups"], r["written"], r["mark"])
+            for r in rows}
+
+
 def run_nightly(store: SnapshotStore, stamp: RunStamp, mode: str = "full") -> list[LaneReport]:
     """Run the vocabulary, spelling and math lanes in turn.
 
     Each lane is its own unit: a failing lane is reported and the others
-    still run.
+    still run. Every outcome is recorded in the ``lane_runs`` ledger after the
+    lane's tables and mark are written. Rerunning with the same run id resumes
+    the run: lanes the ledger shows as finished are not run again.
     """
+    done = finished_lanes(store, stamp, mode)
     reports = []
     for lane in (SYNONYM, SPELLING, MATH):
+        if lane.name in done:
+            reports.append(done[lane.name])
+            continue
         try:
-            reports.append(run_lane(store, lane, stamp, mode=mode))
+            report = run_lane(store, lane, stamp, mode=mode)
         except Exception as exc:  # reported per lane, the run goes on
-            reports.append(LaneReport(lane.name, "FAILED", error=str(exc)[:2000]))
+            report = LaneReport(lane.name, "FAILED", error=str(exc)[:2000])
+        record_run(store, stamp, mode, report)
+        reports.append(report)
     return reports
 
 
-REPORT_SCHEMA = ("lane string, status string, users long, lessons long, attempts long, "
-                 "groups long, written long")
-
-
 def reports_frame(store: SnapshotStore, reports: list[LaneReport]) -> DataFrame:
     rows = [(r.lane, r.status, r.users, r.lessons, r.attempts, r.groups, r.written)
             for r in reports]

@@ -118,16 +118,34 @@ def test_stream_fold_counts_late_rows_and_replays_as_noop(spark):
     assert lessons[(1, 10)]["top_weak_word_ids"] == [2, 3, 1]
 
 
+def _tables(store, drop=()):
+    return {t: sorted(spark_rows(store.read(t).drop(*drop)), key=repr)
+            for t in (SYNONYM.insight_table, LESSON_TABLE, SPELLING.insight_table,
+                      "job_checkpoints")}
+
+
 def test_full_lane_rerun_gives_the_same_tables(spark):
     store = seeded_store(spark, {"attempts": ATTEMPTS, "words": WORDS,
                                  "spelling_attempts": [], "math_attempts": []})
     first = [r.row() for r in run_nightly(store, STAMP)]
-    tables = {t: sorted(spark_rows(store.read(t)), key=repr)
-              for t in (SYNONYM.insight_table, LESSON_TABLE, SPELLING.insight_table)}
+    assert all(r["status"] == "SUCCESS" for r in first)
+    tables = _tables(store, drop=("job_run_id",))
+    again = RunStamp(as_of=STAMP.as_of, model_version=STAMP.model_version, job_run_id="run-2")
+    second = [r.row() for r in run_nightly(store, again)]
+    assert first == second
+    assert _tables(store, drop=("job_run_id",)) == tables
+    assert store.read("lane_runs").count() == 6
+
+
+def test_rerun_with_the_same_run_id_resumes(spark):
+    store = seeded_store(spark, {"attempts": ATTEMPTS, "words": WORDS,
+                                 "spelling_attempts": [], "math_attempts": []})
+    first = [r.row() for r in run_nightly(store, STAMP)]
+    tables = _tables(store)
     second = [r.row() for r in run_nightly(store, STAMP)]
-    assert first == second and all(r["status"] == "SUCCESS" for r in first)
-    for t, rows in tables.items():
-        assert sorted(spark_rows(store.read(t)), key=repr) == rows
+    assert [(r["lane"], r["written"]) for r in second] == [
+        (r["lane"], r["written"]) for r in first]
+    assert _tables(store) == tables and store.read("lane_runs").count() == 3
 
 
 def test_empty_input_leaves_target_and_mark(spark):
