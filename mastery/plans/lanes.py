@@ -29,7 +29,7 @@ written.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -89,7 +89,6 @@ class Lane:
     with_run_id: bool
     insert_only: tuple[str, ...] = ()
     numeric_item: bool = False
-    reads: tuple[str, ...] = field(default=())
 
     def rows(self, attempts: DataFrame, words: DataFrame | None = None,
              since: int | None = None, small_words: bool | None = None) -> DataFrame:
@@ -124,13 +123,11 @@ class Lane:
 
 SYNONYM = Lane("synonym", SYNONYM_JOB, "attempts", "synonym_ai_word_insights",
                WORD_GROUP_KEYS, WORD_INSIGHT_KEYS, "word_id", with_run_id=True,
-               insert_only=("course_id",), reads=("attempts", "words"))
+               insert_only=("course_id",))
 SPELLING = Lane("spelling", SPELLING_JOB, "spelling_attempts", "spelling_ai_word_insights",
-                SPELLING_KEYS, SPELLING_KEYS, "headword", with_run_id=False,
-                reads=("spelling_attempts",))
+                SPELLING_KEYS, SPELLING_KEYS, "headword", with_run_id=False)
 MATH = Lane("math", MATH_JOB, "math_attempts", "math_ai_question_insights",
-            MATH_KEYS, MATH_KEYS, "question_id", with_run_id=False, numeric_item=True,
-            reads=("math_attempts",))
+            MATH_KEYS, MATH_KEYS, "question_id", with_run_id=False, numeric_item=True)
 LANES = {lane.name: lane for lane in (SYNONYM, SPELLING, MATH)}
 
 

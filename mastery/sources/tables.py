@@ -24,11 +24,6 @@ def read_table(spark: SparkSession, base: str, name: str,
     return spark.read.schema(schema).parquet(table_path(base, name))
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table with no rows, for a first run with no prior state."""
-    return spark.createDataFrame([], TABLES[name])
-
-
 def read_jdbc_table(spark: SparkSession, url: str, name: str,
                     properties: dict[str, str], num_partitions: int | None = None,
                     partition_column: str | None = None, bounds: tuple[int, int] | None = None,
