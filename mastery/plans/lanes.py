@@ -149,20 +149,23 @@ class LaneReport:
         return asdict(self)
 
 
-def coverage(stats: DataFrame, insight_keys: tuple[str, ...]) -> dict:
+def coverage(stats: DataFrame, insight_keys: tuple[str, ...] | None = None) -> dict:
     """Learners, lessons, attempts, groups and insight keys behind group statistics.
 
     One small aggregate over the groups, not over the raw attempts; the
     distinct counts are exact (see :mod:`mastery.operators.counts` for the
-    approximate variant). ``keys`` counts distinct insight keys, NULL equal to
-    NULL: the rows a full merge submits.
+    approximate variant). ``keys`` counts distinct ``insight_keys``, NULL equal
+    to NULL: the rows a full merge submits. Without ``insight_keys`` every
+    group is its own key.
     """
+    keys = (F.count_distinct(F.struct(*insight_keys)) if insight_keys
+            else F.count(F.lit(1)))
     r = stats.agg(
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("lesson_id").alias("lessons"),
         F.coalesce(F.sum("attempts_total"), F.lit(0)).cast("long").alias("attempts"),
         F.count(F.lit(1)).alias("groups"),
-        F.count_distinct(F.struct(*insight_keys)).alias("keys"),
+        keys.alias("keys"),
         F.unix_micros(F.max("last_attempt_at")).alias("mark"),
     ).first()
     return r.asDict()
@@ -250,7 +253,8 @@ def run_lane(store: SnapshotStore, lane: Lane, stamp: RunStamp, *,
         history = groups if since is None else synonym_word_stats(
             store.read("attempts"), store.read("words"), small_words=small_words(store))
         merge_lessons(store, stamp, history, limit, headwords)
-    cov = coverage(groups, lane.insight_keys)
+    reduces = lane.group_keys != lane.insight_keys
+    cov = coverage(groups, lane.insight_keys if reduces else None)
     written = cov["keys"] if limit is None else source.count()
     mark = stamp.as_of_micros if mode == "legacy" else cov["mark"]
     advance_mark(store, lane.job, mark)
