@@ -69,3 +69,18 @@ def test_rollups_aggregate_once_after_ranking(spark, base):
 
 def test_recent_groups_use_top_k(spark, base):
     assert "TakeOrderedAndProject" in formatted(q.recent_spelling_word_groups(spark, base))
+
+
+def test_merge_reuses_the_one_per_key_partitioning(spark, base):
+    from mastery.plans.lanes import SYNONYM
+    from mastery.plans.queries import REPORT_STAMP, new_store
+    from mastery.operators import stats as st
+    store = new_store(spark, base, "plan_check")
+    groups = st.synonym_word_stats(store.read("attempts"), store.read("words"))
+    merged = SYNONYM.merge(store.read(SYNONYM.insight_table), SYNONYM.source(groups),
+                           REPORT_STAMP)
+    text = formatted(merged)
+    assert "SortMergeJoin FullOuter" in text
+    # the word aggregate, the one-per-key window and the stored table: three
+    # shuffles; the window's output feeds the join without a fourth.
+    assert shuffles(text) == 3
