@@ -31,7 +31,7 @@ from mastery.operators.summaries import lesson_prompts as render_prompts
 from mastery.operators.weak_words import lesson_rollups, top_weak_words as weak_lists
 from mastery.plans.lanes import (
     LESSON_TABLE, MARKS_TABLE, MATH, SPELLING, SYNONYM, RunStamp, lane_groups,
-    merge_groups, merge_lessons, reports_frame, run_lane, run_nightly)
+    merge_groups, merge_lessons, reports_frame, run_lane, run_nightly, vocabulary_headwords)
 from mastery.plans.refresh import refresh_cumulative
 from mastery.sources.marks import MATH_JOB, SPELLING_JOB, SYNONYM_JOB, read_mark
 from mastery.sources.store import SnapshotStore, session_store_root
@@ -245,8 +245,9 @@ def upsert_synonym_word_insights(spark: SparkSession, base: str) -> DataFrame:
 def upsert_synonym_lesson_insights(spark: SparkSession, base: str) -> DataFrame:
     """Lesson measures and weak-word lists merged into the lesson insight table."""
     store = new_store(spark, base, "upsert_synonym_lessons")
-    word_stats = st.synonym_word_stats(store.read("attempts"), store.read("words"))
-    merge_lessons(store, REPORT_STAMP, word_stats)
+    headwords = vocabulary_headwords(store)
+    merge_lessons(store, REPORT_STAMP, lane_groups(store, SYNONYM, headwords=headwords),
+                  headwords=headwords)
     return store.read(LESSON_TABLE)
 
 

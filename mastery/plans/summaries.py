@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastery.functions.text import stripped
-from mastery.operators.stats import LESSON_INSIGHT_KEYS, synonym_word_stats
+from mastery.operators.stats import (
+    LESSON_INSIGHT_KEYS, lesson_states_from_headwords, word_groups_from_headwords)
 from mastery.operators.summaries import (
     ModelFactory, apply_summaries, lesson_prompts, request_replies, summaries_from_replies)
-from mastery.operators.weak_words import lesson_rollups
-from mastery.plans.lanes import LESSON_TABLE, RunStamp
+from mastery.operators.weak_words import rollups_from_states, weakest_words
+from mastery.plans.lanes import LESSON_TABLE, RunStamp, small_words, vocabulary_headwords
 from mastery.sources.store import SnapshotStore
 
 REPLIES_TABLE = "lesson_summary_replies"
@@ -50,8 +51,11 @@ def summarise_lessons(store: SnapshotStore, stamp: RunStamp,
 
     With no model the lesson table is left as it was.
     """
-    attempts, words = store.read("attempts"), store.read("words")
-    rollups = lesson_rollups(attempts, words, synonym_word_stats(attempts, words))
+    headwords = vocabulary_headwords(store)
+    words, small = store.read("words"), small_words(store)
+    word_stats = word_groups_from_headwords(headwords, words, small)
+    rollups = rollups_from_states(lesson_states_from_headwords(headwords),
+                                  weakest_words(word_stats, words, small_words=small))
     prompts = lesson_prompts(rollups, carry=("last_attempt_at",))
     replies = request_replies(prompts, model_factory, max_concurrent=max_concurrent)
     return apply_replies(store, stamp, replies)
