@@ -15,8 +15,8 @@ Measure definitions:
   NULL answer lowers accuracy without counting as incorrect;
 - ``avg_response_ms``: mean of non-NULL response times, NULL if there is none;
 - ``last_attempt_at`` / ``last_incorrect_at``: newest attempt / newest FALSE one;
-- ``weakness_score``: ``0.7 * accuracy_rate + 0.3 * (1 - accuracy_rate)``. The
-  name is historical: the score rises with accuracy, from 0.3 to 0.7.
+- ``weakness_score``: ``0.7 * accuracy_rate + 0.3 * (1 - accuracy_rate)``.
+  Despite its name the score rises with accuracy, from 0.3 to 0.7.
 """
 
 from __future__ import annotations

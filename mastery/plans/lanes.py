@@ -14,7 +14,8 @@ Three run modes share one code path:
   attempt counted. Rerunning it gives the same tables, so a run stopped
   partway is repaired by running again;
 - *replace* (``since`` = stored mark): only attempts after the mark, and their
-  totals replace the stored ones, as the original scheduler did;
+  totals replace the stored ones (a cheap delta run whose totals cover only
+  the delta);
 - *legacy*: replace mode limited to the 500 most recent groups, with the mark
   set to the run time.
 

@@ -289,21 +289,21 @@ def math_lane(spark: SparkSession, base: str) -> DataFrame:
 
 
 def synonym_lane_legacy(spark: SparkSession, base: str) -> DataFrame:
-    """The vocabulary job as first scheduled; returns the word insight table."""
+    """The vocabulary job in legacy mode; returns the word insight table."""
     store = new_store(spark, base, "synonym_lane_legacy")
     run_lane(store, SYNONYM, REPORT_STAMP, mode="legacy")
     return store.read(SYNONYM.insight_table)
 
 
 def spelling_lane_legacy(spark: SparkSession, base: str) -> DataFrame:
-    """The spelling job as first scheduled; returns the spelling insight table."""
+    """The spelling job in legacy mode; returns the spelling insight table."""
     store = new_store(spark, base, "spelling_lane_legacy")
     run_lane(store, SPELLING, REPORT_STAMP, mode="legacy")
     return store.read(SPELLING.insight_table)
 
 
 def math_lane_legacy(spark: SparkSession, base: str) -> DataFrame:
-    """The math job as first scheduled; returns the math insight table."""
+    """The math job in legacy mode; returns the math insight table."""
     store = new_store(spark, base, "math_lane_legacy")
     run_lane(store, MATH, REPORT_STAMP, mode="legacy")
     return store.read(MATH.insight_table)
