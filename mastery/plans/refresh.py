@@ -79,7 +79,7 @@ def _base(store: SnapshotStore, table: str) -> DataFrame:
     return store.read(name)
 
 
-PROGRESS_SCHEMA = "rows long, late long, newest long, state_newest long"
+PROGRESS_SCHEMA = "batch long, rows long, late long, newest long, state_newest long"
 
 
 def _delta_counts(rows: DataFrame, prev_newest: int | None) -> list[Column]:
@@ -93,15 +93,17 @@ def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame,
     """Add the states of ``attempts`` (raw attempt rows, already bounded by the
     caller) to the lane's state and publish the insight table(s).
 
-    Records, in the lane's progress table, the attempts folded in, how many of
-    them were late (not newer than the newest attempt the state already held),
-    the newest attempt of the delta and of the whole state. A version whose
+    Appends to the lane's progress table one row per fold: the batch, the
+    attempts folded in, how many of them were late (not newer than the newest
+    attempt the state already held), the newest attempt of the delta and of
+    the whole state (epoch microseconds). A version whose
     progress row already committed was folded completely before and is not
     repeated.
     """
     progress = progress_table(lane)
     if version is not None and version in store.versions(progress):
-        return store.read(progress, before=version + 1).first().asDict()
+        done = store.read(progress, before=version + 1).where(F.col("batch") == version)
+        return done.drop("batch").first().asDict()
     if lane.name == "synonym":
         # The vocabulary state is kept per lower-cased headword: word groups and
         # lesson measures are both added up from it when publishing, and a
@@ -134,9 +136,13 @@ def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame,
         store.write(LESSON_TABLE, merged, version)
     newest = [m for m in (prev, counts["newest"]) if m is not None]
     counts["state_newest"] = max(newest) if newest else None
-    store.write(progress, store.spark.createDataFrame(
-        [(counts["rows"], counts["late"], counts["newest"], counts["state_newest"])],
-        PROGRESS_SCHEMA), version)
+    batch = version if version is not None else (store.latest_version(progress) or 0) + 1
+    row = store.spark.createDataFrame(
+        [(batch, counts["rows"], counts["late"], counts["newest"], counts["state_newest"])],
+        PROGRESS_SCHEMA)
+    history = (store.read(progress, before=version).unionByName(row)
+               if store.latest_version(progress, version) is not None else row)
+    store.write(progress, history, version)
     return counts
 
 

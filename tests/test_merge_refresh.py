@@ -113,7 +113,9 @@ def test_stream_fold_counts_late_rows_and_replays_as_noop(spark):
     fold(store, SYNONYM, STAMP, frame(spark, "attempts", EARLY), lessons=True, version=2)
     assert _measures(_word_table(store)) == _expected(spark, ATTEMPTS)
     assert store.versions(SYNONYM.insight_table) == [1, 2]
-    assert store.read(progress_table(SYNONYM)).count() == 1
+    progress = store.read(progress_table(SYNONYM)).orderBy("batch").collect()
+    assert [(r["batch"], r["rows"], r["late"]) for r in progress] == [
+        (1, len([r for r in LATE if r[1] in range(2, 10)]), 0), (2, len(EARLY), len(EARLY))]
     lessons = rows_by(store.read(LESSON_TABLE), "user_id", "lesson_id")
     assert lessons[(1, 10)]["top_weak_word_ids"] == [2, 3, 1]
 
