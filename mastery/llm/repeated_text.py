@@ -15,6 +15,7 @@ from mastery.llm.common import Scratch, with_text_columns
 from mastery.llm.suffixes import common_prefixes, suffix_array
 
 SHARD_BYTES = 2 << 20
+_PLACED = np.dtype([("a", "<u8"), ("b", "<u8"), ("anchor", "<i8"), ("content", "<i8"), ("lo", "<i8")])
 _RUN_FIELDS = [pa.field("anchor", pa.int64()), pa.field("content", pa.int64()), pa.field("start", pa.int32()), pa.field("windows", pa.int32())]
 _RUN = T.ArrayType(T.StructType().add("anchor", "long").add("content", "long").add("start", "integer").add("windows", "integer"))
 
@@ -73,33 +74,45 @@ def _intervals(rows: pd.DataFrame, piece: np.ndarray, offset: np.ndarray) -> pd.
     return pd.DataFrame({"anchor": keys["anchor"].to_numpy(), "content": keys["content"].to_numpy(), "lo": offset[first], "hi": offset[last] + 1})
 
 
-def _search_shard(window: int):
+def _search_shard(window: int, shards: int):
     """Repeats within a shard. Where an anchor is spread over several shards,
-    one window of each set of equal ones goes on to the merge as a hash."""
+    one window of each set of equal ones goes on to the merge: as a hash with
+    its place, sorted, in one array for each part of the merge."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["anchor", "content"], ignore_index=True)
         pieces = rows["bytes"].tolist()
         piece, offset, repeated, leader = repeated_windows(pieces, rows["twice"].to_numpy(), window)
-        out = _intervals(rows, piece[repeated], offset[repeated]).assign(window=None)
+        out = _intervals(rows, piece[repeated], offset[repeated]).assign(part=0, windows=None)
         spread = leader & rows["spread"].to_numpy()[piece]
         if not spread.any():
             return out
-        keys = rows.iloc[piece[spread]]
-        digest = xxhash.xxh3_128_digest
-        hashes = [digest(pieces[p][o : o + window]) for p, o in zip(piece[spread].tolist(), offset[spread].tolist())]
-        single = pd.DataFrame({"anchor": keys["anchor"].to_numpy(), "content": keys["content"].to_numpy(), "lo": offset[spread], "hi": offset[spread] + 1, "window": hashes})
-        return pd.concat([out, single], ignore_index=True)
+        piece, offset = piece[spread], offset[spread]
+        hashes = b"".join(xxhash.xxh3_128_digest(pieces[p][o : o + window]) for p, o in zip(piece.tolist(), offset.tolist()))
+        found = np.empty(len(piece), _PLACED)
+        found["a"], found["b"] = np.frombuffer(hashes, "<u8").reshape(-1, 2).T
+        found["anchor"], found["content"], found["lo"] = rows["anchor"].to_numpy()[piece], rows["content"].to_numpy()[piece], offset
+        part = (found["a"] % np.uint64(shards)).astype(np.int64)
+        order = np.lexsort((found["b"], found["a"], part))
+        edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+        packed = [(int(part[order[i]]), found[order[i:j]].tobytes()) for i, j in zip(edges, edges[1:])]
+        return pd.concat([out, pd.DataFrame(packed, columns=["part", "windows"]).assign(anchor=0, content=0, lo=0, hi=0)], ignore_index=True)
 
     return run
 
 
 def _merge_shards(rows: pd.DataFrame) -> pd.DataFrame:
-    """Windows that several shards hold: binary search of each in the sorted whole."""
-    hashes = np.array(rows["window"].tolist(), "V16").view([("a", "<u8"), ("b", "<u8")])
-    ranked = np.sort(hashes, order=("a", "b"))
-    found = np.searchsorted(ranked, hashes, "right") - np.searchsorted(ranked, hashes, "left") > 1
-    return rows.loc[found, ["anchor", "content", "lo", "hi"]]
+    """Windows that several shards hold, by binary search of each shard's sorted
+    hashes in the merged ones."""
+    arrays = [np.frombuffer(w, _PLACED) for w in rows["windows"]]
+    key = [("a", "<u8"), ("b", "<u8")]
+    bare = [np.rec.fromarrays([x["a"], x["b"]], dtype=key) for x in arrays]
+    merged = np.sort(np.concatenate(bare), order=("a", "b"))
+    shared = [x[np.searchsorted(merged, k, "right") - np.searchsorted(merged, k, "left") > 1] for x, k in zip(arrays, bare)]
+    found = np.sort(np.concatenate(shared), order=("anchor", "content", "lo"))
+    new = np.append(True, (found["anchor"][1:] != found["anchor"][:-1]) | (found["content"][1:] != found["content"][:-1]))[: len(found)]
+    owners = pd.DataFrame({"anchor": found["anchor"][new], "content": found["content"][new]})
+    return _intervals(owners, np.cumsum(new) - 1, found["lo"])
 
 
 def _covered(spans: list, window: int) -> list[tuple[int, int]]:
@@ -152,9 +165,10 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", id_column: str = "
     cut = F.expr(f"substring({text}, start + 1, windows + {window - 1})").alias("bytes")
     pieces = keyed.select("_k1", "_k2", text).join(placed, ["_k1", "_k2"]).select("shard", "anchor", "content", "twice", "spread", cut)
     ranges = "anchor long, content long, lo int, hi int"
-    searched = scratch.table(pieces.groupBy("shard").applyInPandas(_search_shard(window), f"{ranges}, window binary"), "searched")
-    merged = searched.where("window IS NOT NULL").groupBy(F.pmod(F.xxhash64("window"), F.lit(shards))).applyInPandas(lambda rows: _merge_shards(rows), ranges)
-    hits = searched.where("window IS NULL").drop("window").union(merged)
+    searched = pieces.groupBy("shard").applyInPandas(_search_shard(window, shards), f"{ranges}, part long, windows binary")
+    searched = scratch.table(searched, "searched")
+    merged = searched.where("windows IS NOT NULL").groupBy("part").applyInPandas(lambda rows: _merge_shards(rows), ranges)
+    hits = searched.where("windows IS NULL").select("anchor", "content", "lo", "hi").union(merged)
     partly = mixed.join(hits, ["anchor", "content"]).selectExpr("_k1", "_k2", "start + lo AS lo", "start + hi AS hi")
 
     spans = whole.union(partly).groupBy("_k1", "_k2").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
