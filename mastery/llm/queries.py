@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from mastery.llm.decontamination import find_benchmark_text
 from mastery.llm.language import fit_languages, identify_language
+from mastery.llm.main_text import extract_main_text
 from mastery.llm.mixing import mix_sources
 from mastery.llm.near_duplicates import near_duplicates
+from mastery.llm.neighbours import nearest_neighbours
+from mastery.llm.quality import fit_quality, score_quality
 from mastery.llm.repeated_text import remove_repeated_text
+from mastery.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def held_out() -> Column:
@@ -55,3 +59,33 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the group of near duplicates it belongs to."""
     return near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def _labelled(spark: SparkSession, folder: str) -> DataFrame:
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return docs.where(~held_out()).join(_table(spark, folder, "labels"), "doc_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from labels not held out."""
+    found = score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), fit_toxicity(_labelled(spark, folder)))
+    return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, given its source and the source's languages."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    found = score_quality(docs, fit_quality(_labelled(spark, folder)), "source", "lang")
+    return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))

@@ -57,8 +57,28 @@ class Words:
         """A 64-bit hash of each lower-cased word: a polynomial over its bytes,
         from running sums, so that the cost doesn't depend on word lengths."""
         out = np.empty(len(self.starts), np.uint64)
+        for i, j, sums, down, s, e in self._blocks():
+            out[i:j] = (sums[e] - sums[s]) * down[s]
+        return mix(out)
+
+    def beginnings(self) -> tuple[np.ndarray, np.ndarray]:
+        """(codes, first): for every byte of every word a 32-bit code of the word
+        up to that byte; word i has codes[first[i]:first[i + 1]]."""
+        length = self.ends - self.starts
+        first = np.append(0, np.cumsum(length))
+        out = np.empty(first[-1], np.uint32)
+        for i, j, sums, down, s, e in self._blocks():
+            n = e - s
+            start = np.repeat(s, n)
+            upto = start + np.arange(len(start)) - np.repeat(np.cumsum(n) - n, n) + 1
+            out[first[i] : first[j]] = mix((sums[upto] - sums[start]) * down[start]) >> np.uint64(32)
+        return out, first
+
+    def _blocks(self):
+        """Words i:j of about BLOCK bytes, with the running sums of their bytes,
+        the inverse powers, and the words' starts and ends within the block."""
         i = 0
-        while i < len(out):
+        while i < len(self.starts):
             lo = self.starts[i]
             j = max(i + 1, int(np.searchsorted(self.ends, lo + BLOCK, "right")))
             part = self.data[lo : self.ends[j - 1]]
@@ -66,10 +86,8 @@ class Words:
                 type(self)._up, type(self)._down = _powers(_BASE, len(part)), _powers(_INVERSE, len(part))
             sums = np.zeros(len(part) + 1, np.uint64)
             np.cumsum(_LETTER[part] * self._up[: len(part)], out=sums[1:])
-            s, e = self.starts[i:j] - lo, self.ends[i:j] - lo
-            out[i:j] = (sums[e] - sums[s]) * self._down[s]
+            yield i, j, sums, self._down, self.starts[i:j] - lo, self.ends[i:j] - lo
             i = j
-        return mix(out)
 
     _up, _down = _powers(_BASE, BLOCK), _powers(_INVERSE, BLOCK)
 
