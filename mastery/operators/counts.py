@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the approximate distinct counts. HyperLogLog++
-# at 1% keeps an estimate within 5% of the exact count with a wide margin.
-APPROX_RSD = 0.01
+# Sketches of 2**14 registers have a standard error of 0.8%, which keeps an
+# estimate within 5% of the exact count with a wide margin.
+SKETCH_BITS = 14
 
 
 def run_counts(lane_stats: Mapping[str, DataFrame], approx: bool = False) -> DataFrame:
@@ -24,8 +24,8 @@ def run_counts(lane_stats: Mapping[str, DataFrame], approx: bool = False) -> Dat
     need no shuffle of distinct values; attempts and groups stay exact.
     """
     def distinct(c: str):
-        return (F.approx_count_distinct(c, rsd=APPROX_RSD) if approx
-                else F.count_distinct(c))
+        return (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)), F.lit(0))
+                if approx else F.count_distinct(c))
 
     parts = [
         stats.agg(distinct("user_id").alias("users"),

@@ -11,6 +11,7 @@ deterministic and a retried task asks again, so a job writes the replies once
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
@@ -106,7 +107,11 @@ def request_replies(prompts: DataFrame, model_factory: ModelFactory | None, *,
         source = source.repartition(max_concurrent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = model_factory() if model_factory is not None else None
+        try:
+            model = model_factory() if model_factory is not None else None
+        except Exception as error:  # no model, no summaries: the lessons stay as they are
+            print(f"no text model: {error!r}", file=sys.stderr)
+            model = None
         for pdf in batches:
             replies = [_ask(model, p) for p in pdf["prompt"]]
             yield pdf.drop(columns=["prompt"]).assign(reply=pd.Series(replies, dtype=object))

@@ -312,7 +312,7 @@ def run_nightly(store: SnapshotStore, stamp: RunStamp, mode: str = "full") -> li
         try:
             report = run_lane(store, lane, stamp, mode=mode)
         except Exception as exc:  # reported per lane, the run goes on
-            report = LaneReport(lane.name, "FAILED", error=str(exc)[:2000])
+            report = LaneReport(lane.name, "FAILED", error=str(exc))
         record_run(store, stamp, mode, report)
         reports.append(report)
     return reports

@@ -30,6 +30,7 @@ from mastery.operators.recent import most_recent
 from mastery.operators.summaries import lesson_prompts as render_prompts
 from mastery.operators.weak_words import lesson_rollups, top_weak_words as weak_lists
 from mastery.plans.lanes import (
+    LaneReport,
     LESSON_TABLE, MARKS_TABLE, MATH, SPELLING, SYNONYM, RunStamp, lane_groups,
     merge_groups, merge_lessons, reports_frame, run_lane, run_nightly, vocabulary_headwords)
 from mastery.plans.refresh import refresh_cumulative
@@ -315,20 +316,23 @@ def nightly_lanes(spark: SparkSession, base: str) -> DataFrame:
     return reports_frame(store, run_nightly(store, REPORT_STAMP))
 
 
+def _all_finished(reports: list[LaneReport]) -> None:
+    failed = [(r.lane, r.error) for r in reports if r.status != "SUCCESS"]
+    if failed:
+        raise RuntimeError(f"lanes failed: {failed}")
+
+
 def initial_backfill(spark: SparkSession, base: str) -> DataFrame:
     """First run with no prior insight rows or marks; returns the word table."""
     store = new_store(spark, base, "backfill", seed_tables=INPUT_TABLES)
-    run_nightly(store, REPORT_STAMP)
+    _all_finished(run_nightly(store, REPORT_STAMP))
     return store.read(SYNONYM.insight_table)
 
 
 def advance_checkpoints(spark: SparkSession, base: str) -> DataFrame:
     """The progress-mark table after a full run of all three lanes."""
     store = new_store(spark, base, "advance_checkpoints")
-    reports = run_nightly(store, REPORT_STAMP)
-    failed = [r for r in reports if r.status != "SUCCESS"]
-    if failed:
-        raise RuntimeError(f"lanes failed: {[(r.lane, r.error) for r in failed]}")
+    _all_finished(run_nightly(store, REPORT_STAMP))
     return store.read(MARKS_TABLE)
 
 

@@ -24,7 +24,7 @@ everything. Later runs read only attempts strictly after the mark.
 
 The same step serves Structured Streaming: :mod:`mastery.streaming.insights`
 calls :func:`fold` once per micro-batch with the batch as the delta and the
-batch id as the snapshot version, which makes a replayed batch a no-op.
+batch id as the state's version, which makes a replayed batch a no-op.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastery.functions.measures import STATE_COLUMNS
-from mastery.operators.merge import upsert
+from mastery.operators.merge import source_col, update_matched, upsert
 from mastery.operators.stats import (
     HEADWORD_KEYS, LESSON_INSIGHT_KEYS, combine, lesson_states_from_headwords,
     one_per_insight_key, state_rows, vocabulary_attempts, word_groups_from_headwords)
@@ -79,6 +79,17 @@ def _base(store: SnapshotStore, table: str) -> DataFrame:
     return store.read(name)
 
 
+def _with_new_summaries(store: SnapshotStore, lessons: DataFrame) -> DataFrame:
+    """``lessons`` with the summaries the stored lesson table has gained since
+    the state began."""
+    columns = [*LESSON_INSIGHT_KEYS, "summary_text"]
+    now = store.read(LESSON_TABLE).select(*columns).where("summary_text IS NOT NULL")
+    gained = now.subtract(_base(store, LESSON_TABLE).select(*columns))
+    gained = gained.groupBy(*LESSON_INSIGHT_KEYS).agg(F.max("summary_text").alias("summary_text"))
+    return update_matched(lessons, gained, LESSON_INSIGHT_KEYS,
+                          {"summary_text": F.col(source_col("summary_text"))})
+
+
 PROGRESS_SCHEMA = "batch long, rows long, late long, newest long, state_newest long"
 
 
@@ -89,7 +100,8 @@ def _delta_counts(rows: DataFrame, prev_newest: int | None) -> list[Column]:
 
 
 def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame, *,
-         lessons: bool = False, version: int | None = None) -> dict:
+         lessons: bool = False, version: int | None = None,
+         ahead: DataFrame | None = None) -> dict:
     """Add the states of ``attempts`` (raw attempt rows, already bounded by the
     caller) to the lane's state and publish the insight table(s).
 
@@ -99,6 +111,10 @@ def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame,
     the whole state (epoch microseconds). A version whose
     progress row already committed was folded completely before and is not
     repeated.
+
+    Attempts in ``ahead`` count in the published tables but not in the state;
+    the caller passes them again next time. Summaries written onto the lesson
+    table since the state began are carried over.
     """
     progress = progress_table(lane)
     if version is not None and version in store.versions(progress):
@@ -110,22 +126,26 @@ def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame,
         # change to the word dimension applies to all history at the next run.
         words, small = store.read("words"), small_words(store)
         keys = HEADWORD_KEYS
-        rows = vocabulary_attempts(attempts).select(
-            "user_id", "course_id", "lesson_id", F.lower("headword").alias("headword_key"),
-            "is_correct", "response_ms", "ts")
+
+        def counted(raw: DataFrame) -> DataFrame:
+            return vocabulary_attempts(raw).select(
+                "user_id", "course_id", "lesson_id", F.lower("headword").alias("headword_key"),
+                "is_correct", "response_ms", "ts")
     else:
-        keys, rows = lane.group_keys, lane.rows(attempts)
+        keys, counted = lane.group_keys, lane.rows
+    rows = counted(attempts)
     prev = (store.read(progress, before=version).agg(F.max("state_newest")).first()[0]
             if store.latest_version(progress, version) is not None else None)
     counts = rows.agg(*_delta_counts(rows, prev)).first().asDict()
     state = _fold_state(store, state_table(lane), rows, keys, version)
+    if ahead is not None:
+        state = combine(state.unionByName(state_rows(counted(ahead), keys)), keys)
     if lane.name == "synonym":
         word_stats = word_groups_from_headwords(state, words, small)
     else:
         word_stats = lane.stats(state)
     store.write(lane.insight_table,
-                lane.merge(_base(store, lane.insight_table), lane.source(word_stats), stamp),
-                version)
+                lane.merge(_base(store, lane.insight_table), lane.source(word_stats), stamp))
     if lessons and lane.name == "synonym":
         rollups = rollups_from_states(lesson_states_from_headwords(state),
                                       weakest_words(word_stats, words, small_words=small))
@@ -133,7 +153,7 @@ def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame,
         merged = upsert(_base(store, LESSON_TABLE), source, LESSON_INSIGHT_KEYS,
                         stamp=stamp.columns(True), insert_only=("course_id",),
                         preserve=("summary_text",))
-        store.write(LESSON_TABLE, merged, version)
+        store.write(LESSON_TABLE, _with_new_summaries(store, merged))
     newest = [m for m in (prev, counts["newest"]) if m is not None]
     counts["state_newest"] = max(newest) if newest else None
     batch = version if version is not None else (store.latest_version(progress) or 0) + 1
@@ -155,17 +175,31 @@ def covered_history(ts: Column, mark: int | None) -> Column:
 
 def refresh_cumulative(store: SnapshotStore, lane: Lane, stamp: RunStamp, *,
                        lessons: bool = False) -> LaneReport:
-    """One incremental run: fold new attempts into the state, publish, advance the mark."""
-    since = read_mark(store.read(MARKS_TABLE), lane.job)
-    attempts = store.read(lane.attempts_table)
+    """One incremental run: fold new attempts into the state, publish, advance the mark.
+
+    What the state has counted decides where a run begins, not the mark, which
+    moves last: a run that stopped anywhere is repaired by the next one. Attempts
+    dated after the run's own time (a client's clock error) are published but
+    stay out of the state, so they can't hide the attempts in between; every run
+    reads them again. Attempts that arrive late, dated at or before the newest
+    counted one or without a time, are not counted; the stream counts them.
+    """
+    mark = read_mark(store.read(MARKS_TABLE), lane.job)
+    attempts, ts = store.read(lane.attempts_table), F.col("ts")
+    since = mark
     if store.latest_version(state_table(lane)) is None:
-        delta = attempts.where(covered_history(F.col("ts"), since))
-    elif since is None:
-        delta = attempts
+        delta = attempts.where(covered_history(ts, mark))
     else:
-        delta = attempts.where(F.col("ts") > mark_literal(since))
-    counts = fold(store, lane, stamp, delta, lessons=lessons)
-    marks = [m for m in (since, counts["newest"]) if m is not None]
+        held = store.read(state_table(lane)).agg(
+            F.max(F.unix_micros("last_attempt_at")).alias("newest"), F.count(F.lit(1)).alias("groups")).first()
+        since = mark if held.newest is None else held.newest
+        if since is not None:
+            delta = attempts.where(ts > mark_literal(since))
+        else:
+            delta = attempts.where(ts.isNotNull()) if held.groups else attempts
+    ahead = F.coalesce(ts > stamp.as_of_col(), F.lit(False))
+    counts = fold(store, lane, stamp, delta.where(~ahead), lessons=lessons, ahead=delta.where(ahead))
+    marks = [m for m in (mark, since, counts["newest"]) if m is not None]
     advance_mark(store, lane.job, max(marks) if marks else None)
     return LaneReport(lane.name, "SUCCESS", attempts=counts["rows"],
                       mark=max(marks) if marks else None)

@@ -19,14 +19,10 @@ LANE_JOBS = (SYNONYM_JOB, SPELLING_JOB, MATH_JOB)
 def read_mark(marks: DataFrame, job_name: str) -> int | None:
     """The job's mark in microseconds, or None when missing or NULL.
 
-    ``job_checkpoints`` holds one row per job, so at most a handful of values
-    reach the driver.
+    The newest one counts if a job has several rows.
     """
-    rows = (marks.where(F.col("job_name") == job_name)
-            .select(F.unix_micros("last_processed_at").alias("m"))
-            .limit(2).collect())
-    values = [r["m"] for r in rows if r["m"] is not None]
-    return max(values) if values else None
+    return (marks.where(F.col("job_name") == job_name)
+            .agg(F.max(F.unix_micros("last_processed_at"))).first()[0])
 
 
 def mark_literal(micros: int | None) -> Column:

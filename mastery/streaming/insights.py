@@ -8,18 +8,19 @@ rows count whatever their event time; there is no watermark because lifetime
 totals never close.
 
 Exactly-once results come from two pieces: the stream's checkpoint location
-records which files each batch id covered, and every snapshot a batch writes
-is versioned by its batch id. After a stop or a failure the query restarts
+records which files each batch id covered, and the state and progress a batch
+writes are versioned by its batch id. After a stop or a failure the query restarts
 from its checkpoint; a batch that had already committed its snapshots is
 replayed as a no-op and nothing is counted twice.
 
-A stream owns the store it publishes into: its tables are versioned by batch
-id, so batch jobs should not write the same store.
+A store belongs to the stream, and so to the checkpoint, that first wrote to it;
+another one is refused. Lesson summaries may be written between batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mastery.plans.lanes import Lane, RunStamp
@@ -27,6 +28,8 @@ from mastery.plans.refresh import fold
 from mastery.sources.schemas import TABLES
 from mastery.sources.store import SnapshotStore
 
+STREAM = T.StructType().add("stream", "string")
+
 
 def attempt_stream(spark: SparkSession, lane: Lane, source_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,6 +40,17 @@ def attempt_stream(spark: SparkSession, lane: Lane, source_dir: str,
     return reader.parquet(source_dir)
 
 
+def _claim(store: SnapshotStore, lane: Lane, checkpoint_location: str) -> None:
+    """Tie the store to the stream of this checkpoint. Another checkpoint counts
+    its batches from 0 again, and they would be taken for replays."""
+    name = f"stream_{lane.name}"
+    own = store.spark.read.text(f"{checkpoint_location}/metadata").first()[0]
+    if store.latest_version(name) is None:
+        store.write(name, store.spark.createDataFrame([(own,)], "stream string"), version=1)
+    elif store.read(name, schema=STREAM).first()[0] != own:
+        raise ValueError(f"{store.root} belongs to a stream with another checkpoint than {checkpoint_location}")
+
+
 def start_insight_stream(spark: SparkSession, lane: Lane, source_dir: str,
                          store: SnapshotStore, checkpoint_location: str, stamp: RunStamp,
                          *, lessons: bool = True, max_files_per_trigger: int | None = None,
@@ -49,6 +63,7 @@ def start_insight_stream(spark: SparkSession, lane: Lane, source_dir: str,
     ``lessons`` also keeps the vocabulary lesson table current.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        _claim(store, lane, checkpoint_location)
         fold(store, lane, stamp, batch, lessons=lessons, version=batch_id + 1)
 
     writer = (attempt_stream(spark, lane, source_dir, max_files_per_trigger)

@@ -1,12 +1,10 @@
-"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+"""Rows of Spark results in comparable form, and the test tables in DuckDB."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
 import os
-from collections import Counter
-from importlib import resources
 
 import duckdb
 import pandas as pd
@@ -18,10 +16,6 @@ TABLES = ("attempts", "words", "spelling_attempts", "math_attempts",
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def sql_text(name: str) -> str:
-    return resources.files("mastery.plans").joinpath("sql", f"{name}.sql").read_text()
-
-
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -57,24 +51,3 @@ def _norm(v):
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
-
-
-def assert_same(df, con, sql: str, ordered: bool = False) -> None:
-    """The Spark result equals the SQL result as a multiset (or list)."""
-    cols, want = duck_rows(con, sql)
-    assert df.columns == cols, (df.columns, cols)
-    got = spark_rows(df)
-    if ordered:
-        assert got == want
-        return
-    g, w = Counter(got), Counter(want)
-    missing, extra = w - g, g - w
-    assert not missing and not extra, (
-        f"{len(got)} vs {len(want)} rows; missing {list(missing.items())[:5]}; "
-        f"extra {list(extra.items())[:5]}")
