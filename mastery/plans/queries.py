@@ -20,7 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastery.operators import audits, counts, overview
+from mastery.operators import audits, counts, overview, progress
 from mastery.functions.text import json_ids
 from mastery.operators.stats import (
     LESSON_INSIGHT_KEYS, MATH_KEYS, SPELLING_KEYS, WORD_GROUP_KEYS, WORD_INSIGHT_KEYS,
@@ -29,6 +29,7 @@ from mastery.operators import stats as st
 from mastery.operators.recent import most_recent
 from mastery.operators.summaries import lesson_prompts as render_prompts
 from mastery.operators.weak_words import lesson_rollups, top_weak_words as weak_lists
+from mastery.plans import difficulty
 from mastery.plans.lanes import (
     LaneReport,
     LESSON_TABLE, MARKS_TABLE, MATH, SPELLING, SYNONYM, RunStamp, lane_groups,
@@ -386,3 +387,19 @@ def learner_overview(spark: SparkSession, base: str) -> DataFrame:
     return overview.learner_overview(_t(spark, base, "attempts"),
                                      _t(spark, base, "spelling_attempts"),
                                      _t(spark, base, "math_attempts"))
+
+
+def progress_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per learner, subject and month: attempts and accuracy, in the month and to date."""
+    return progress.progress_history(_t(spark, base, "attempts"),
+                                     _t(spark, base, "spelling_attempts"),
+                                     _t(spark, base, "math_attempts"))
+
+
+def item_difficulty(spark: SparkSession, base: str) -> DataFrame:
+    """How likely a typical learner is to get each word and question right."""
+    return difficulty.item_difficulty(new_store(spark, base, "item_difficulty"), {
+        "synonym": resolve_headwords(spark, base).withColumnRenamed("word_id", "item"),
+        "spelling": _t(spark, base, "spelling_attempts").withColumnRenamed("word", "item"),
+        "math": _t(spark, base, "math_attempts").withColumnRenamed("question_id", "item"),
+    })
