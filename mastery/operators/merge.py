@@ -68,13 +68,15 @@ def null_safe_on(keys: Sequence[str]) -> Column:
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
            stamp: Mapping[str, Column] | None = None,
            insert_only: Sequence[str] = (),
-           preserve: Sequence[str] = ()) -> DataFrame:
+           preserve: Sequence[str] = (),
+           unless: Column | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``; returns the whole new table.
 
     Columns of ``target`` not in ``keys``, ``stamp``, ``insert_only`` or
     ``preserve`` are replaced from ``source`` on a match. ``stamp`` maps
     columns (run time, version, run id) to the values matched and inserted rows
-    get.
+    get. Stored rows for which ``unless`` holds stay as they are; it may compare
+    stored columns with the source's, named by :func:`source_col`.
     """
     stamp = dict(stamp or {})
     cols = target.columns
@@ -85,8 +87,10 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     on = reduce(lambda a, b: a & b,
                 [F.col(n) == F.col(source_col(n)) for n in merge_key_names(keys)])
     j = t.join(s, on, "full_outer")
-    matched_or_new = F.col(_S).isNotNull()
     stored = F.col(_T).isNotNull()
+    matched_or_new = F.col(_S).isNotNull()
+    if unless is not None:
+        matched_or_new &= ~(stored & F.coalesce(unless, F.lit(False)))
     out = []
     for c in cols:
         if c in keys:
@@ -103,6 +107,23 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     return j.select(*out)
 
 
+def with_membership(df: DataFrame, keys_of: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``df`` plus a boolean ``name``: whether ``keys_of`` has the row's key, NULL equal to NULL."""
+    names = merge_key_names(keys)
+    found = with_merge_keys(keys_of.select(*keys), keys).select(*names).distinct()
+    return (with_merge_keys(df, keys).join(found.withColumn(name, F.lit(True)), names, "left")
+            .select(*df.columns, F.coalesce(name, F.lit(False)).alias(name)))
+
+
+def replace_keys(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` in place of all rows of ``target`` with the same keys; the others stay.
+
+    Unlike :func:`upsert`, ``rows`` may repeat a key: all its rows are kept.
+    """
+    others = with_membership(target, rows, keys, "_replaced").where("NOT _replaced")
+    return others.select(*target.columns).unionByName(rows)
+
+
 def update_matched(target: DataFrame, updates: DataFrame, keys: Sequence[str],
                    columns: Mapping[str, Column]) -> DataFrame:
     """Set ``columns`` on target rows whose key has an update; never insert.

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastery.functions.text import joined_ids, stripped, truncated, whole_percent
+from mastery.functions.text import has_text, joined_ids, stripped, truncated, whole_percent
 from mastery.operators.merge import source_col, update_matched
 from mastery.operators.stats import (
     LESSON_GROUP_KEYS, LESSON_INSIGHT_KEYS, one_per_insight_key)
@@ -91,14 +92,15 @@ def _ask(model: TextModel | None, prompt: str) -> str | None:
 
 def request_replies(prompts: DataFrame, model_factory: ModelFactory | None, *,
                     max_concurrent: int | None = None,
-                    carry: tuple[str, ...] = ("last_attempt_at",)) -> DataFrame:
+                    carry: tuple[str, ...] = ("last_attempt_at",),
+                    keys: tuple[str, ...] = LESSON_GROUP_KEYS) -> DataFrame:
     """Send each prompt once; one row per prompt with the raw ``reply``.
 
     ``model_factory`` is called once per task on the executors, so it must be
     importable there. ``max_concurrent`` repartitions the prompts to cap the
-    number of requests in flight. Columns in ``carry`` pass through.
+    number of requests in flight. Columns in ``keys`` and ``carry`` pass through.
     """
-    keep = [*LESSON_GROUP_KEYS, *carry, "prompt"]
+    keep = [*keys, *carry, "prompt"]
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}"
                         for f in prompts.select(*keep).schema.fields if f.name != "prompt"]
                        + ["reply string"])
@@ -132,6 +134,13 @@ def summaries_from_replies(replies: DataFrame) -> DataFrame:
         *LESSON_INSIGHT_KEYS, "summary_text")
 
 
+def up_to_date() -> Column:
+    """Whether a stored lesson row's summary tells what a merge would write there."""
+    shown = ("accuracy_rate", "avg_response_ms", "last_attempt_at", "top_weak_word_ids")
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(source_col(c))) for c in shown],
+                  has_text(F.col("summary_text")) & (F.col("model_version") == SUMMARY_VERSION))
+
+
 def apply_summaries(lessons: DataFrame, summaries: DataFrame, as_of: Column,
                     version: str = SUMMARY_VERSION) -> DataFrame:
     """Set summary, version and evaluation time on matching lesson rows only.

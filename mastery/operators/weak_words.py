@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from mastery.functions.measures import STATE_COLUMNS, combined_state
 from mastery.operators.dimension import bounded_broadcast
-from mastery.operators.stats import LESSON_GROUP_KEYS, finish, lesson_attempts, state_rows
+from mastery.operators.stats import LESSON_GROUP_KEYS, combine, finish, lesson_attempts, state_rows
 
 # Length of a lesson's weak-word list.
 WEAK_WORDS_PER_LESSON = 5
@@ -71,9 +71,11 @@ def rollups_from_states(lesson_states: DataFrame, weak: DataFrame) -> DataFrame:
     """Lesson rollups from lesson state rows and ranked weak words.
 
     ``lesson_states`` may hold one-attempt states or stored totals; several
-    rows of one lesson are added up.
+    rows of one lesson are added up. They are added up before the lists join
+    them: an aggregate that also collects lists can't keep the attempts in a
+    plain hash table.
     """
-    states = lesson_states.select(*LESSON_GROUP_KEYS, *STATE_COLUMNS,
+    states = combine(lesson_states, LESSON_GROUP_KEYS).select(*LESSON_GROUP_KEYS, *STATE_COLUMNS,
                                   F.lit(None).cast(_WEAK).alias("_weak"))
     grouped = (states.unionByName(_weak_rows(weak))
                .groupBy(*LESSON_GROUP_KEYS)

@@ -37,13 +37,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastery.operators.dimension import BROADCAST_MAX_ROWS
-from mastery.operators.merge import stamp_columns, upsert
+from mastery.functions.text import stripped
+from mastery.operators.merge import source_col, stamp_columns, update_matched, upsert
 from mastery.operators.recent import LEGACY_GROUP_LIMIT, most_recent
 from mastery.operators.stats import (
     LESSON_GROUP_KEYS, LESSON_INSIGHT_KEYS, MATH_KEYS, SPELLING_KEYS, WORD_GROUP_KEYS,
     WORD_INSIGHT_KEYS, finish, group_state, headword_states, lesson_states_from_headwords,
     math_rows, one_per_insight_key, question_text, resolve_headwords, spelling_rows,
     synonym_word_stats, word_groups_from_headwords)
+from mastery.operators.summaries import (
+    SUMMARY_VERSION, ModelFactory, lesson_prompts, request_replies, up_to_date)
 from mastery.operators.weak_words import lesson_rollups, rollups_from_states, weakest_words
 from mastery.sources.marks import (
     MATH_JOB, SPELLING_JOB, SYNONYM_JOB, mark_literal, read_mark, with_marks)
@@ -208,11 +211,13 @@ def merge_groups(store: SnapshotStore, lane: Lane, groups: DataFrame, stamp: Run
 
 
 def merge_lessons(store: SnapshotStore, stamp: RunStamp, word_groups: DataFrame,
-                  limit: int | None = None, headwords: DataFrame | None = None) -> None:
+                  limit: int | None = None, headwords: DataFrame | None = None,
+                  model_factory: ModelFactory | None = None) -> None:
     """Merge lesson rollups, with weak-word lists ranked over ``word_groups``.
 
     Lesson measures come from ``headwords`` (staged headword states) when
-    given, else from the raw attempt log.
+    given, else from the raw attempt log. With a ``model_factory``, lessons
+    whose summary is up to date stay as they are and the others get a new one.
     """
     words, small = store.read("words"), small_words(store)
     if headwords is not None:
@@ -223,12 +228,42 @@ def merge_lessons(store: SnapshotStore, stamp: RunStamp, word_groups: DataFrame,
     source = one_per_insight_key(
         rollups if limit is None else most_recent(rollups, LESSON_GROUP_KEYS, limit),
         LESSON_INSIGHT_KEYS, for_merge=True)
+    if model_factory is not None:
+        merge_summarised(store, stamp, source, model_factory)
+        return
     merged = upsert(store.read(LESSON_TABLE), source, LESSON_INSIGHT_KEYS,
                     stamp=stamp.columns(True), insert_only=("course_id",),
                     preserve=("summary_text",))
     store.write(LESSON_TABLE, merged)
 
 
+def merge_summarised(store: SnapshotStore, stamp: RunStamp, source: DataFrame,
+                     model_factory: ModelFactory) -> None:
+    """Merge lesson rollups, then ask the model about each lesson that changed.
+
+    The merged table is written before any request and the replies before they
+    are applied. A lesson whose request fails keeps the plain model version, so
+    the next run asks again.
+    """
+    named = (*LESSON_GROUP_KEYS, "attempts_total")
+    prompts = lesson_prompts(source, carry=tuple(c for c in source.columns if c not in named))
+    target = store.read(LESSON_TABLE).withColumn("prompt", F.lit(None).cast("string"))
+    merged = store.write("stage_lesson_prompts", upsert(
+        target, prompts, LESSON_INSIGHT_KEYS, stamp=stamp.columns(True),
+        insert_only=("course_id",), preserve=("summary_text",), unless=up_to_date()))
+    store.write(LESSON_TABLE, merged.drop("prompt"))
+    due = F.col("prompt").isNotNull()
+    asked = merged.where(due).select(*LESSON_INSIGHT_KEYS, "prompt").distinct()
+    replies = store.write("stage_lesson_replies", request_replies(
+        asked, model_factory, carry=(), keys=LESSON_INSIGHT_KEYS))
+    summaries = replies.select(*LESSON_INSIGHT_KEYS, stripped(F.col("reply")).alias("summary_text"))
+    store.write(LESSON_TABLE, update_matched(
+        merged, summaries.where("summary_text IS NOT NULL"), LESSON_INSIGHT_KEYS, {
+            "summary_text": F.when(due, F.col(source_col("summary_text"))).otherwise(F.col("summary_text")),
+            "model_version": F.when(due, F.lit(SUMMARY_VERSION)).otherwise(F.col("model_version")),
+        }).drop("prompt"))
+
+
 def advance_mark(store: SnapshotStore, job: str, mark: int | None) -> None:
     """Write a new marks snapshot with ``job`` at ``mark`` (None keeps it)."""
     marks = store.read(MARKS_TABLE)
@@ -236,10 +271,12 @@ def advance_mark(store: SnapshotStore, job: str, mark: int | None) -> None:
 
 
 def run_lane(store: SnapshotStore, lane: Lane, stamp: RunStamp, *,
-             mode: str = "full", lessons: bool = True) -> LaneReport:
+             mode: str = "full", lessons: bool = True,
+             model_factory: ModelFactory | None = None) -> LaneReport:
     """Run one lane in ``mode`` ``full``, ``replace`` or ``legacy``.
 
-    ``lessons`` (vocabulary lane only) also refreshes the lesson table.
+    ``lessons`` (vocabulary lane only) also refreshes the lesson table, and
+    ``model_factory`` its summaries.
     """
     if mode not in ("full", "replace", "legacy"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -253,7 +290,7 @@ def run_lane(store: SnapshotStore, lane: Lane, stamp: RunStamp, *,
     if lane.name == "synonym" and lessons:
         history = groups if since is None else synonym_word_stats(
             store.read("attempts"), store.read("words"), small_words=small_words(store))
-        merge_lessons(store, stamp, history, limit, headwords)
+        merge_lessons(store, stamp, history, limit, headwords, model_factory)
     reduces = lane.group_keys != lane.insight_keys
     cov = coverage(groups, lane.insight_keys if reduces else None)
     written = cov["keys"] if limit is None else source.count()

@@ -21,19 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastery.operators import audits, counts, overview, progress
-from mastery.functions.text import json_ids
 from mastery.operators.stats import (
     LESSON_INSIGHT_KEYS, MATH_KEYS, SPELLING_KEYS, WORD_GROUP_KEYS, WORD_INSIGHT_KEYS,
     LESSON_GROUP_KEYS, one_per_insight_key)
 from mastery.operators import stats as st
 from mastery.operators.recent import most_recent
 from mastery.operators.summaries import lesson_prompts as render_prompts
-from mastery.operators.weak_words import lesson_rollups, top_weak_words as weak_lists
+from mastery.operators.weak_words import (
+    rollups_from_states, top_weak_words as weak_lists, weakest_words)
 from mastery.plans import difficulty
 from mastery.plans.lanes import (
     LaneReport,
     LESSON_TABLE, MARKS_TABLE, MATH, SPELLING, SYNONYM, RunStamp, lane_groups,
-    merge_groups, merge_lessons, reports_frame, run_lane, run_nightly, vocabulary_headwords)
+    merge_groups, merge_lessons, reports_frame, run_lane, run_nightly, small_words,
+    vocabulary_headwords)
+from mastery.plans.publish import app_table, publish_rows, publish_run
 from mastery.plans.refresh import refresh_cumulative
 from mastery.sources.marks import MATH_JOB, SPELLING_JOB, SYNONYM_JOB, read_mark
 from mastery.sources.store import SnapshotStore, session_store_root
@@ -116,8 +118,11 @@ def synonym_key_collisions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _rollups(spark: SparkSession, base: str) -> DataFrame:
-    attempts, words = _t(spark, base, "attempts"), _t(spark, base, "words")
-    return lesson_rollups(attempts, words, st.synonym_word_stats(attempts, words))
+    store = new_store(spark, base, "lesson_rollups")
+    headwords, words, small = vocabulary_headwords(store), store.read("words"), small_words(store)
+    groups = st.word_groups_from_headwords(headwords, words, small)
+    return rollups_from_states(st.lesson_states_from_headwords(headwords),
+                               weakest_words(groups, words, small_words=small))
 
 
 def synonym_lesson_rollups(spark: SparkSession, base: str) -> DataFrame:
@@ -224,15 +229,10 @@ def lesson_prompts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lesson_insights_json_export(spark: SparkSession, base: str) -> DataFrame:
-    """The lesson table in the app database's form, weak-word list as JSON text.
-
-    The rows are committed to the store's export table; a deployment with a
-    database driver writes the same rows with ``DataFrame.write.jdbc``.
-    """
-    lessons = _t(spark, base, LESSON_TABLE)
-    out = lessons.withColumn("top_weak_word_ids", json_ids(F.col("top_weak_word_ids")))
-    store = new_store(spark, base, "lesson_export")
-    return store.write("synonym_ai_lesson_insights_export", out)
+    """The application's lesson table, weak-word lists as JSON text, after an upsert of all rows."""
+    app = new_store(spark, base, "lesson_export")
+    publish_rows(app, LESSON_TABLE, _t(spark, base, LESSON_TABLE))
+    return app_table(app, LESSON_TABLE)
 
 
 # -- merges --------------------------------------------------------------------
@@ -337,6 +337,15 @@ def advance_checkpoints(spark: SparkSession, base: str) -> DataFrame:
     return store.read(MARKS_TABLE)
 
 
+def publish_nightly_insights(spark: SparkSession, base: str) -> DataFrame:
+    """Run the three lanes and publish the rows they changed; one report row per table."""
+    store, app = new_store(spark, base, "publish_nightly"), new_store(spark, base, "app")
+    reports = run_nightly(store, REPORT_STAMP)
+    published = publish_run(store, app, reports)
+    _all_finished(reports)
+    return published
+
+
 # -- refreshes -----------------------------------------------------------------
 
 def _replace(spark: SparkSession, base: str, lane) -> DataFrame:

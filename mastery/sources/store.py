@@ -5,8 +5,8 @@ it is reading loses data if it dies halfway. Every write here therefore goes to
 a new folder ``<root>/<table>/v<version>-<token>``; Spark's output committer
 drops a ``_SUCCESS`` marker into it only when the whole job has committed. A
 reader takes the newest committed version, so a table is replaced atomically
-and a half-written folder is never seen. Nothing is ever deleted or overwritten:
-a version that already committed is kept as it is, which makes a replayed write
+and a half-written folder is never seen. Nothing is overwritten, and only
+:meth:`SnapshotStore.remove_older` deletes anything: a version that already committed is kept as it is, which makes a replayed write
 (for example a streaming micro-batch run again after a failure) a no-op.
 
 Tables that have no snapshot yet are read from an optional *seed* folder that
@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 from mastery.sources.schemas import TABLES
 from mastery.sources.tables import read_table, table_path
 
-_VERSION_DIR = re.compile(r"^v(\d{12})-[0-9a-f]{8}$")
+# Version, revision of the version (none: the first), token of the write.
+_VERSION_DIR = re.compile(r"^v(\d{12})(?:r(\d{6}))?-[0-9a-f]{8}$")
 
 
 def session_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -61,6 +62,7 @@ class SnapshotStore:
         self.seed = seed
         self.seed_tables = seed_tables
         self._fits: dict[tuple[str, int], bool] = {}
+        self._written: set[str] = set()
 
     # -- file system --------------------------------------------------------
     def _path(self, path: str):
@@ -72,21 +74,22 @@ class SnapshotStore:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
-    def _committed(self, table: str) -> dict[int, str]:
+    def _folders(self, table: str) -> list[tuple[int, int, str]]:
+        """(version, revision, folder) of every committed snapshot, oldest first."""
         folder = f"{self.root}/{table}"
         fs, p = self._path(folder)
         if not fs.exists(p):
-            return {}
-        found: dict[int, str] = {}
+            return []
+        found = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
             m = _VERSION_DIR.match(name)
-            if not (m and status.isDirectory()):
-                continue
-            path = f"{folder}/{name}"
-            if self._exists(f"{path}/_SUCCESS"):
-                found.setdefault(int(m.group(1)), path)
-        return found
+            if m and status.isDirectory() and self._exists(f"{folder}/{name}/_SUCCESS"):
+                found.append((int(m.group(1)), int(m.group(2) or 0), f"{folder}/{name}"))
+        return sorted(found)
+
+    def _committed(self, table: str) -> dict[int, str]:
+        return {version: path for version, _, path in self._folders(table)}
 
     # -- public API ---------------------------------------------------------
     def versions(self, table: str) -> list[int]:
@@ -97,6 +100,12 @@ class SnapshotStore:
         vs = [v for v in self.versions(table) if before is None or v < before]
         return vs[-1] if vs else None
 
+    def tables(self) -> list[str]:
+        """Names of the tables that have a committed snapshot."""
+        fs, p = self._path(self.root)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(n for n in names if self._folders(n))
+
     def has_seed(self, table: str) -> bool:
         if self.seed is None or (self.seed_tables is not None
                                  and table not in self.seed_tables):
@@ -136,9 +145,37 @@ class SnapshotStore:
         if version in committed:
             return committed[version], False
         path = f"{self.root}/{table}/v{version:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        self._save(df, path)
         return path, True
 
+    def _save(self, df: DataFrame, path: str) -> None:
+        df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
+
+    def rewrite(self, table: str, df: DataFrame) -> None:
+        """Commit ``df`` in place of the newest snapshot, under the same version.
+
+        Streams number their snapshots by batch, so a correction between two
+        batches must not take the next batch's number.
+        """
+        version, revision, _ = max(self._folders(table), default=(1, -1, ""))
+        part = f"r{revision + 1:06d}" if revision >= 0 else ""
+        self._save(df, f"{self.root}/{table}/v{version:012d}{part}-{uuid.uuid4().hex[:8]}")
+
+    def remove_older(self, table: str) -> list[str]:
+        """Remove all snapshots but the newest that this object wrote.
+
+        Returns the folders of older snapshots that something else wrote.
+        """
+        left = []
+        for _, _, path in self._folders(table)[:-1]:
+            if path in self._written:
+                fs, p = self._path(path)
+                fs.delete(p, True)
+            else:
+                left.append(path)
+        return left
+
     def write(self, table: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Commit ``df`` (see :meth:`commit`) and return the snapshot, read back.
 

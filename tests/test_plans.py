@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from mastery.operators.stats import headword_states
 from mastery.plans import queries as q
 from tests.conftest import data_dir
 
@@ -59,11 +60,15 @@ def test_no_python_evaluation(spark, base, name):
     assert "EvalPython" not in text and "MapInPandas" not in text
 
 
-def test_rollups_aggregate_once_after_ranking(spark, base):
-    # word statistics, the weak-word ranking and the lesson aggregate: three shuffles,
-    # with the ranking limited on both sides of its shuffle.
+def test_rollups_read_the_log_once_into_a_hash_aggregate(spark, base):
+    # The log is reduced to headword states in one written step; words, ranking,
+    # lessons and the short lists all start from those.
+    states = formatted(headword_states(spark.read.parquet(f"{base}/attempts.parquet")))
+    assert "HashAggregate" in states and "ObjectHashAggregate" not in states
+    assert shuffles(states) == 1
     text = formatted(q.synonym_lesson_rollups(spark, base))
-    assert shuffles(text) == 3
+    assert "attempts.parquet" not in text and "stage_synonym_headwords" in text
+    assert shuffles(text) <= 4
     assert "WindowGroupLimit" in text and ", Partial" in text
 
 
