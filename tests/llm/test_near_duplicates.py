@@ -59,3 +59,9 @@ def test_missing_and_repeated_ids(spark):
     found = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in nd.near_duplicates(docs).collect())
     assert found == [(0, 0, False), (0, 5, False), (4, 4, True), (5, 5, True), (5, 5, True)]
     assert nd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_filter_keeps_every_member_and_few_others(spark):
+    ids = spark.range(20_000)
+    found = {r.id for r in nd._likely_members(ids, ids.where("id % 10 = 0")).collect()}
+    assert found >= set(range(0, 20_000, 10)) and len(found) < 2_100
