@@ -18,11 +18,23 @@ BLOCK = 1_000
 DESCENTS = 2
 SEARCHES = 2
 LONGEST = 256
-_GRAPH = "u long, v array<long>, s array<float>"
+_GRAPH = "u long, v array<long>, s array<double>"
 
 
-def _vectors(codes: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), np.float16).reshape(len(codes), -1).astype(np.float32)
+def _encoded(x: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Codes of vectors, and their lengths. A code is the length, in double
+    precision, and the direction, in half: no vector takes precision from others."""
+    largest = np.abs(x).max(axis=1, keepdims=True)
+    x = x / largest
+    norm = np.linalg.norm(x, axis=1, keepdims=True)
+    length = np.minimum(largest, np.finfo(float).max / norm) * norm
+    return [a.tobytes() + b.tobytes() for a, b in zip(length, (x / norm).astype(np.float16))], length.ravel()
+
+
+def _vectors(codes: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Directions and lengths."""
+    raw = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
+    return np.ascontiguousarray(raw[:, 8:]).view(np.float16).astype(np.float32), np.ascontiguousarray(raw[:, :8]).view(float).ravel()
 
 
 def _best(u: np.ndarray, v: np.ndarray, s: np.ndarray, k: int) -> pd.DataFrame:
@@ -45,9 +57,10 @@ def _flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(rows["u"].to_numpy(), size), np.concatenate(rows["v"].to_numpy()), np.concatenate(rows["s"].to_numpy())
 
 
-def _compare_all(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k most similar others of every vector in a small group."""
-    similar = vectors @ vectors.T
+def _compare_all(ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k most similar others of every vector in a small group. A vector's own
+    length doesn't change the order of its neighbours and is left out."""
+    similar = (vectors @ vectors.T) * lengths
     np.fill_diagonal(similar, -np.inf)
     k = min(k, len(ids) - 1)
     top = np.argpartition(-similar, k - 1, axis=1)[:, :k]
@@ -59,11 +72,12 @@ def _in_groups(k: int):
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["part", "id"]).sort_values("part", kind="stable")
-        ids, vectors, part = rows["id"].to_numpy(), _vectors(rows["code"]), rows["part"].to_numpy()
+        ids, part = rows["id"].to_numpy(), rows["part"].to_numpy()
+        vectors, lengths = _vectors(rows["code"])
         edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
-        found = [_compare_all(ids[a:b], vectors[a:b], k) for a, b in zip(edges, edges[1:]) if b - a > 1]
+        found = [_compare_all(ids[a:b], vectors[a:b], lengths[a:b], k) for a, b in zip(edges, edges[1:]) if b - a > 1]
         if not found:
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         return _best(*(np.concatenate(x) for x in zip(*found)), NEIGHBOURS)
 
     return run
@@ -81,18 +95,18 @@ def _first_graph(nodes: DataFrame, n: int, dimensions: int, bins: int) -> DataFr
     longest = nodes.orderBy(F.desc("length"), "id").limit(LONGEST).select("id", "code").toPandas()
     if len(longest) == 0:
         return nodes.sparkSession.createDataFrame([], _GRAPH)
-    long_ids, long_vectors = longest["id"].to_numpy(), _vectors(longest["code"])
+    long_ids, (long_vectors, long_lengths) = longest["id"].to_numpy(), _vectors(longest["code"])
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            vectors = _vectors(rows["code"])
+            vectors, _ = _vectors(rows["code"])
             for cut, normal in enumerate(planes):
                 side = (vectors @ normal.T > 0) @ (1 << np.arange(len(normal)))
                 yield rows.assign(cell=side * CUTS + cut)[["id", "code", "cell"]]
 
     def to_longest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            similar = _vectors(rows["code"]) @ long_vectors.T
+            similar = (_vectors(rows["code"])[0] @ long_vectors.T) * long_lengths
             yield _best(np.repeat(rows["id"].to_numpy(), len(long_ids)), np.tile(long_ids, len(rows)), similar.ravel(), NEIGHBOURS // 4)
 
     placed = nodes.select("id", "code").mapInPandas(cells, "id long, code binary, cell long")
@@ -126,9 +140,9 @@ def _search(near: DataFrame, graph: DataFrame, nodes: DataFrame, bins: int) -> D
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.assign(own=rows["u"] == rows["id"]).sort_values(["u", "own"], ascending=[True, False], kind="stable")
-        u, vectors = rows["u"].to_numpy(), _vectors(rows["code"])
+        u, (vectors, lengths) = rows["u"].to_numpy(), _vectors(rows["code"])
         first = np.maximum.accumulate(np.where(rows["own"], np.arange(len(u)), 0))
-        return _best(u, rows["id"].to_numpy(), np.einsum("ij,ij->i", vectors, vectors[first]), NEIGHBOURS)
+        return _best(u, rows["id"].to_numpy(), np.einsum("ij,ij->i", vectors, vectors[first]) * lengths, NEIGHBOURS)
 
     scored = pairs.select("u", "id", "code").union(own).groupBy(F.pmod(F.xxhash64("u"), F.lit(4 * bins))).applyInPandas(score, _GRAPH)
     return _merged(scored.union(near), bins)
@@ -158,12 +172,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     dimensions = common.d if common else 1
     copies = usable.where(F.size("x") == dimensions)
     nodes = copies.groupBy("x").agg(F.min("id").alias("id"))
-    largest = float(nodes.agg(F.max(F.array_max(F.transform("x", F.abs)))).first()[0] or 1)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            x = np.stack(rows["x"].to_numpy()) / largest
-            yield pd.DataFrame({"id": rows["id"], "code": [c.tobytes() for c in x.astype(np.float16)], "length": np.linalg.norm(x, axis=1), "x": rows["x"]})
+            codes, lengths = _encoded(np.stack(rows["x"].to_numpy()))
+            yield pd.DataFrame({"id": rows["id"], "code": codes, "length": lengths, "x": rows["x"]})
 
     nodes = scratch.table(nodes.mapInPandas(encode, "id long, code binary, length double, x array<double>"), "nodes")
     n = nodes.count()

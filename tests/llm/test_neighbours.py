@@ -47,3 +47,11 @@ def test_lengths_copies_and_unusable_rows(spark):
     assert {r.query_id for r in found} == set(range(0, 300, 20))
     assert nearest_neighbours(table.limit(0), table).count() == 0
     assert nearest_neighbours(table.where("vec_id < 2"), table.select("vec_id")).count() == 2
+
+
+def test_one_huge_vector_leaves_the_others_apart(spark):
+    x = np.random.default_rng(6).standard_normal((600, 8))
+    x[9] = [2.0**100] + [0.0] * 7
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect()
+    assert compare(found, range(600), x, range(0, 600, 20)) > 0.95
