@@ -3,7 +3,9 @@ search in it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -14,9 +16,9 @@ from mastery.llm.common import Scratch
 
 NEIGHBOURS = 40
 CUTS = 12
-BLOCK = 1_000
-DESCENTS = 2
-SEARCHES = 2
+BLOCK = 2_000
+ROWS = 500
+SETTLED = 0.01
 LONGEST = 256
 _GRAPH = "u long, v array<long>, s array<double>"
 
@@ -60,22 +62,33 @@ def _flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _compare_all(ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k most similar others of every vector in a small group. A vector's own
     length doesn't change the order of its neighbours and is left out."""
+    k, found, scores = min(k, len(ids) - 1), [], []
+    for a in range(0, len(ids), ROWS):
+        unlike = (vectors[a : a + ROWS] @ vectors.T) * -lengths
+        unlike[np.arange(len(unlike)), np.arange(a, a + len(unlike))] = np.inf
+        top = np.argpartition(unlike, k - 1, axis=1)[:, :k]
+        found.append(ids[top.ravel()])
+        scores.append(-np.take_along_axis(unlike, top, axis=1).ravel())
+    return np.repeat(ids, k), np.concatenate(found), np.concatenate(scores)
+
+
+def _compare_nearer(ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The others in a small group that are nearer to a vector than its `least`."""
     similar = (vectors @ vectors.T) * lengths
-    np.fill_diagonal(similar, -np.inf)
-    k = min(k, len(ids) - 1)
-    top = np.argpartition(-similar, k - 1, axis=1)[:, :k]
-    return np.repeat(ids, k), ids[top.ravel()], np.take_along_axis(similar, top, axis=1).ravel()
+    u, v = np.nonzero(similar > least[:, None])
+    return ids[u], ids[v], similar[u, v]
 
 
-def _in_groups(k: int):
-    """Compare within every group (`part`) of a bin of groups."""
+def _in_groups(compare: Callable, *given: str):
+    """Compare within every group (`part`) of a bin of groups; `given` names the
+    columns that `compare` needs besides ids and vectors."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["part", "id"]).sort_values("part", kind="stable")
-        ids, part = rows["id"].to_numpy(), rows["part"].to_numpy()
-        vectors, lengths = _vectors(rows["code"])
+        part = rows["part"].to_numpy()
+        columns = [rows["id"].to_numpy(), *_vectors(rows["code"]), *(rows[c].to_numpy() for c in given)]
         edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
-        found = [_compare_all(ids[a:b], vectors[a:b], lengths[a:b], k) for a, b in zip(edges, edges[1:]) if b - a > 1]
+        found = [compare(*(c[a:b] for c in columns)) for a, b in zip(edges, edges[1:]) if b - a > 1]
         if not found:
             found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         return _best(*(np.concatenate(x) for x in zip(*found)), NEIGHBOURS)
@@ -113,21 +126,22 @@ def _first_graph(nodes: DataFrame, n: int, dimensions: int, bins: int) -> DataFr
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts"))
     part = F.xxhash64("cell", F.pmod(F.xxhash64("id", "cell"), F.col("parts")))
     grouped = placed.join(sizes, "cell").select("id", "code", part.alias("part"))
-    near = grouped.groupBy(F.pmod("part", F.lit(bins * CUTS))).applyInPandas(_in_groups(NEIGHBOURS // 2), _GRAPH)
+    near = grouped.groupBy(F.pmod("part", F.lit(bins * CUTS))).applyInPandas(_in_groups(partial(_compare_all, k=NEIGHBOURS // 2)), _GRAPH)
     return _merged(near.union(nodes.select("id", "code").mapInPandas(to_longest, _GRAPH)), bins)
 
 
 def _descend(graph: DataFrame, nodes: DataFrame, bins: int) -> DataFrame:
     """One round of NN-descent: the nodes that share a neighbour are compared with
     each other. A node that many others are near to has several groups."""
-    ties = graph.select("u", F.explode(F.slice("v", 1, NEIGHBOURS // 2)).alias("v"))
+    ties = graph.select("u", F.explode("v").alias("v"))
     back = ties.select(F.col("v").alias("centre"), F.col("u").alias("id"))
     groups = back.groupBy("centre").agg(F.ceil(F.count("*") / (2 * NEIGHBOURS)).alias("parts"))
     back = back.join(groups, "centre").select("centre", "id", F.pmod(F.xxhash64("id"), "parts").alias("p"))
     ahead = ties.join(groups, ties["u"] == groups["centre"], "left").select(F.col("u").alias("centre"), F.col("v").alias("id"), F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("p"))
     members = ahead.union(back).select("id", F.xxhash64("centre", F.col("p").cast("long")).alias("part"))
-    members = members.join(nodes.select("id", "code"), "id")
-    found = members.groupBy(F.pmod("part", F.lit(bins))).applyInPandas(_in_groups(8), _GRAPH)
+    least = F.when(F.size("v") == NEIGHBOURS, F.element_at("s", -1)).otherwise(float("-inf"))
+    known = nodes.select("id", "code").join(graph.select(F.col("u").alias("id"), least.alias("least")), "id")
+    found = members.join(known, "id").groupBy(F.pmod("part", F.lit(4 * bins))).applyInPandas(_in_groups(_compare_nearer, "least"), _GRAPH)
     return _merged(found.union(graph), bins)
 
 
@@ -148,6 +162,19 @@ def _search(near: DataFrame, graph: DataFrame, nodes: DataFrame, bins: int) -> D
     return _merged(scored.union(near), bins)
 
 
+def _settled(graph: DataFrame, improve: Callable[[DataFrame], DataFrame], scratch: Scratch, name: str) -> DataFrame:
+    """Improve neighbour lists until less than SETTLED of their nearer halves is new."""
+    nearer = F.slice("v", 1, NEIGHBOURS // 2)
+    for i in count(1):
+        better = scratch.table(improve(graph), f"{name}-{i}")
+        both = better.select("u", nearer.alias("new")).join(graph.select("u", nearer.alias("old")), "u", "left")
+        fresh = F.size(F.array_except("new", F.coalesce("old", F.array().cast("array<long>"))))
+        changed, total = both.agg(F.sum(fresh), F.sum(F.size("new"))).first()
+        graph = better
+        if (changed or 0) <= SETTLED * (total or 0):
+            return graph
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The k nearest rows found for each query id, by largest inner product.
 
@@ -160,8 +187,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
     Equal vectors share one node of the graph, so copies can't crowd out others.
     The graph joins every node with its NEIGHBOURS nearest known ones; it starts
-    from random cuts and improves by comparing neighbours of neighbours. Rows
-    travel as half-precision codes; only final candidates are scored exactly.
+    from random cuts and improves by comparing neighbours of neighbours, until the
+    lists hardly change; so does the search. Rows travel as half-precision codes;
+    only final candidates are scored exactly.
     """
     scratch = Scratch(vectors.sparkSession)
     vector = F.col(vector_column).cast("array<double>")
@@ -182,8 +210,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     n = nodes.count()
     bins = 1 + n // 4_000
     graph = scratch.table(_first_graph(nodes, n, dimensions, bins), "graph-0")
-    for i in range(DESCENTS):
-        graph = scratch.table(_descend(graph, nodes, bins), f"graph-{i + 1}")
+    graph = _settled(graph, lambda g: _descend(g, nodes, bins), scratch, "graph")
 
     members = copies.select("x", F.col("id").alias("member")).join(nodes.select("x", F.col("id").alias("node")), "x").select("node", "member")
     members = scratch.table(members, "members")
@@ -191,8 +218,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     first = members.withColumn("place", F.row_number().over(few)).where(F.col("place") <= k + 1).select(F.col("node").alias("v"), "member")
     asked = queries.select(F.col(id_column).cast("long").alias("member")).distinct().join(members, "member")
     near = graph.join(asked.select(F.col("node").alias("u")).distinct(), "u", "left_semi")
-    for i in range(SEARCHES):
-        near = scratch.table(_search(near, graph, nodes, bins), f"near-{i + 1}")
+    near = _settled(near, lambda found: _search(found, graph, nodes, bins), scratch, "near")
 
     starts = asked.select(F.col("node").alias("u")).distinct()
     found = near.select("u", F.explode("v").alias("v")).union(starts.select("u", F.col("u").alias("v")))

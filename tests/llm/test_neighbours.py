@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from mastery.llm import neighbours
 from mastery.llm.neighbours import nearest_neighbours
 
 
@@ -49,6 +50,15 @@ def test_lengths_copies_and_unusable_rows(spark):
     assert nearest_neighbours(table.where("vec_id < 2"), table.select("vec_id")).count() == 2
 
 
+def test_recall_when_cells_are_small_against_the_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", neighbours.BLOCK // 20)
+    x = np.random.default_rng(5).standard_normal((15_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0")).collect()
+    assert compare(found, range(15_000), x, range(0, 15_000, 100)) > 0.9
+
+
 def test_one_huge_vector_leaves_the_others_apart(spark):
     x = np.random.default_rng(6).standard_normal((600, 8))
     x[9] = [2.0**100] + [0.0] * 7
