@@ -13,7 +13,7 @@ from mastery.llm.fm_index import FMIndex
 from mastery.llm.words import ALPHANUMERIC, Words, text_bytes
 
 BLOCK_CHARS = 16 << 20
-_SPANS = T.ArrayType(T.StructType().add("start", "integer").add("end", "integer"))
+_SPANS = T.ArrayType(T.StructType().add("start", "integer").add("end", "integer").add("next", "integer"))
 
 
 class Phrases:
@@ -79,11 +79,8 @@ def _search(phrases: Phrases):
                     items[t].update(owners[w])
         hit = np.flatnonzero(np.cumsum(cover)[:-1] > 0)
         text = np.searchsorted(words.first, hit, "right") - 1
-        until = words.ends[hit]
-        joined = np.flatnonzero((np.diff(hit) == 1) & (np.diff(text) == 0))
-        until[joined] = words.starts[hit[joined + 1]]
-        spans = pa.StructArray.from_arrays(
-            [pa.array(words.starts[hit] - offsets[text], pa.int32()), pa.array(until - offsets[text], pa.int32())], ["start", "end"])
+        places = (words.starts[hit], words.ends[hit], np.append(words.starts, offsets[-1])[hit + 1])
+        spans = pa.StructArray.from_arrays([pa.array(p - offsets[text], pa.int32()) for p in places], ["start", "end", "next"])
         bounds = pa.array(np.searchsorted(text, np.arange(len(offsets))), pa.int32())
         return [n_words, pa.ListArray.from_arrays(bounds, spans), [sorted(s) for s in items]]
 
@@ -133,5 +130,8 @@ def find_benchmark_text(
         if i:
             union = lambda c: F.array_sort(F.array_union(c, f"_{c}"))
             found = found.withColumns({c: union(c) for c in ("hit_words", "items")}).drop("_n_words", "_hit_words", "_items")
-    return found
+    following = F.expr("slice(hit_words, 2, greatest(size(hit_words) - 1, 0))")
+    until = lambda w, after: F.when(after["start"] == w["next"], w["next"]).otherwise(w["end"])
+    joined = F.zip_with("hit_words", following, lambda w, after: F.struct(w["start"].alias("start"), until(w, after).alias("end")))
+    return found.withColumn("hit_words", joined)
 

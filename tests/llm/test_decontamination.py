@@ -52,3 +52,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.hit_words, r["items"]) for r in find_benchmark_text(docs, none).collect()] == [(2, [], [])]
     assert find_benchmark_text(docs.limit(0), none).count() == 0
+
+
+def test_overlapping_items_of_different_blocks_count_words_once(spark):
+    own = [f"w{i}" for i in range(30)]
+    docs = spark.createDataFrame([(1, " ".join(own))], "doc_id long, text string")
+    items = [(1, " ".join(own[:10])), (2, " ".join(own[1:11])), (3, " ".join(own[11:21]))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    apart, together = (find_benchmark_text(docs, benchmark, block_chars=n).first() for n in (1, 16 << 20))
+    assert len(apart.hit_words) == 21 and apart == together
