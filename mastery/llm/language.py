@@ -15,8 +15,8 @@ from mastery.llm.words import LOWER
 FEATURES = 2048
 SAMPLE_PER_LANGUAGE = 400
 CENTROIDS = 4
-SHORT = 50
-LONG = 1000
+LENGTHS = (50, 100, 200, 500, 1000)
+NEAR = 0.75
 UNKNOWN = "und"
 
 #: Letters, lower-cased, and characters beyond ASCII; everything else is a gap.
@@ -50,13 +50,13 @@ def _unit(x: np.ndarray) -> np.ndarray:
 @dataclass
 class LanguageModel:
     """Unit centroids of TF-IDF vectors, their languages, and the least cosines
-    at which a short and a long text still count as near one."""
+    at which texts still count as near one: from each of LENGTHS on, and beyond the last."""
 
     languages: list[str]
     centroids: np.ndarray
     owner: np.ndarray
     weights: np.ndarray
-    least: tuple[float, float] = (0.0, 0.0)
+    least: tuple[float, ...] = (0.0,) * (len(LENGTHS) + 1)
 
     def nearest(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         vectors = _unit(np.sqrt(gram_counts(data, offsets)) * self.weights)
@@ -78,19 +78,18 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     """Learn from at most `per_language` texts of each language, drawn by a hash
     of the text; rows without a text or a language teach nothing.
 
-    A text is rejected later if its cosine is below half of what nearly all
-    taught texts reach: whole ones for a text of over LONG bytes, their first
-    SHORT bytes for any other."""
+    A text is rejected later if its cosine is below NEAR of what nearly all
+    taught texts reach when cut to the nearest of LENGTHS that isn't longer than
+    it; beyond the last of LENGTHS, whole texts set the bar."""
     turn = Window.partitionBy(language).orderBy(F.xxhash64(text), text)
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(language).cast("string"), text)
     rows = rows.withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= per_language)
 
     def run(data: np.ndarray, offsets: np.ndarray) -> list:
-        short = np.concatenate([data[a : min(b, a + SHORT)] for a, b in zip(offsets[:-1], offsets[1:])])
-        cut = np.append(0, np.cumsum(np.minimum(np.diff(offsets), SHORT)))
-        return [[v.tobytes() for v in gram_counts(*x)] for x in ((data, offsets), (short, cut))]
+        starts = [data[a : min(b, a + LENGTHS[-1])].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+        return [[v.tobytes() for v in gram_counts(data, offsets)], starts]
 
-    counted = with_text_columns(rows, text, run, T.StructType().add("_whole", "binary").add("_short", "binary"), keep_text=False)
+    counted = with_text_columns(rows, text, run, T.StructType().add("_whole", "binary").add("_start", "binary"), keep_text=False)
     taught = sorted(counted.collect(), key=lambda r: (r[0], r["_turn"]))
     languages = sorted({r[0] for r in taught})
     if not taught:
@@ -101,9 +100,15 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     own = np.array([languages.index(r[0]) for r in taught])
     parts = [_cluster(vectors[own == i], clusters) for i in range(len(languages))]
     centroids = np.concatenate(parts).astype(np.float32)
-    short = _unit(np.sqrt(np.stack([np.frombuffer(r["_short"], np.float32) for r in taught])) * weights)
-    least = tuple(float(np.quantile((v @ centroids.T).max(axis=1), 0.01)) / 2 for v in (short, vectors))
-    return LanguageModel(languages, centroids, np.repeat(np.arange(len(parts)), [len(p) for p in parts]), weights, least)
+    reached = lambda v: float(np.quantile((v @ centroids.T).max(axis=1), 0.01)) * NEAR
+    least: list[float] = []
+    for n in LENGTHS:
+        cut = [r["_start"][:n] for r in taught if len(r["_start"]) >= n]
+        if cut:
+            grams = gram_counts(np.frombuffer(b"".join(cut), np.uint8), np.arange(len(cut) + 1) * n)
+        least.append(reached(_unit(np.sqrt(grams) * weights)) if cut else max(least, default=0.0))
+    least.append(reached(vectors))
+    return LanguageModel(languages, centroids, np.repeat(np.arange(len(parts)), [len(p) for p in parts]), weights, tuple(least))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep_text: bool = False) -> DataFrame:
@@ -118,7 +123,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     def run(data: np.ndarray, offsets: np.ndarray) -> list:
         own, score = model.nearest(data, offsets)
-        return [languages[own], score.astype(float), score < np.where(np.diff(offsets) > LONG, model.least[1], model.least[0])]
+        bar = np.array(model.least)[np.searchsorted([*LENGTHS[1:], LENGTHS[-1] + 1], np.diff(offsets), "right")]
+        return [languages[own], score.astype(float), score < bar]
 
     lettered = docs.withColumn("_letters", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
     added = T.StructType().add("lang_pred", "string").add("score", "double").add("rejected", "boolean")

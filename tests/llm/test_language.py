@@ -25,3 +25,11 @@ def test_texts_without_letters_and_far_texts(spark, sf001):
     assert found[5].rejected and found[5].lang_pred in model.languages
     nothing = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert identify_language(nothing, fit_languages(nothing)).count() == 0
+
+
+def test_untaught_language_is_rejected_in_short_and_long_texts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = fit_languages(docs.where("lang != 'fr'"))
+    unknown = docs.where("lang = 'fr' AND length(text) > 1000")
+    for texts in (unknown, unknown.withColumn("text", F.left("text", F.lit(600)))):
+        assert identify_language(texts, model).agg(F.avg(F.col("rejected").cast("int"))).first()[0] > 0.8
