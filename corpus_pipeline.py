@@ -30,10 +30,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id")
-    first = Window.partitionBy("doc_id").orderBy("doc_id")
-    once = docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(first))
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Ids can be missing or used twice, so a hash of the text tells documents of
+    one id apart; those without an id come last."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.coalesce(F.unhex(F.md5("text")), F.lit(b"")).alias("hash"))
+    keyed = docs.withColumn("_key", key)
+    kept = near_duplicates(keyed.select("_key", "text"), id_column="_key").where("kept").select("_key")
+    first = Window.partitionBy("_key").orderBy(*[c for c in docs.columns if c != "text"])
+    once = keyed.join(kept, "_key", "left_semi").withColumn("_copy", F.row_number().over(first))
     return once.where("_copy = 1").select(*docs.columns)
 
 
@@ -56,8 +61,9 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the mix takes words from, with their numbers."""
-    taken = mix_sources(docs.select("doc_id", "source", "text")).where("taken > 0")
-    return docs.join(taken.select("doc_id", "size", "source_size", "target", "taken"), "doc_id")
+    drawn_by = F.coalesce("doc_id", F.xxhash64("text"))
+    mixed = mix_sources(docs.withColumns({"_words": F.col("text"), "_id": drawn_by}), text="_words", id_column="_id")
+    return mixed.where("taken > 0").drop("_id")
 
 
 STAGES = [

@@ -27,3 +27,14 @@ def test_stages_keep_clean_documents_and_drop_copies(spark, sf001):
 
 def test_run(spark, sf0001):
     assert cp.run(spark, sf0001).count() > 0
+
+
+def test_documents_without_an_id_or_with_a_used_one_stay(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    texts = [r.text for r in docs.where("lang = 'en'").orderBy("doc_id").limit(5).collect()]
+    rows = [(i, t, "en", "a", len(t)) for i, t in zip([None, None, 7, 7, 8], texts)]
+    table = spark.createDataFrame(rows + [rows[0], rows[2], (9, texts[4], "en", "a", 1)], docs.schema)
+    kept = cp.one_of_near_duplicates(spark, table, sf001)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((r[0] or 0, r[1]) for r in rows)
+    mixed = cp.weighted_mix(spark, spark.createDataFrame(kept.collect(), docs.schema), sf001)
+    assert sorted(r.text for r in mixed.collect()) == sorted(texts)
