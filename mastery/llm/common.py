@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from mastery.llm.words import text_bytes
 
 SLICE_BYTES = 4 << 20
-TextFunction = Callable[[np.ndarray, np.ndarray], list]
+TextFunction = Callable[..., list]
 
 
 class Scratch:
@@ -45,11 +45,17 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         i = j
 
 
-def with_text_columns(df: DataFrame, text: str, function: TextFunction, added: T.StructType, keep_text: bool = True) -> DataFrame:
+def string_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts data[offsets[i]:offsets[i + 1]] as a string column."""
+    at = pa.py_buffer(offsets.astype(np.int32))
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, at, pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def with_text_columns(df: DataFrame, text: str, function: TextFunction, added: T.StructType, keep_text: bool = True, using: Sequence[str] = ()) -> DataFrame:
     """Append columns computed from whole texts, many at a time.
 
-    `function` gets the texts' bytes and offsets (a null text is empty) and
-    returns one array or list per added column. Input columns named like an added one
+    `function` gets the texts' bytes and offsets (a null text is empty), then the
+    columns named in `using`, and returns one array or list per added column. Input columns named like an added one
     are replaced; `keep_text=False` leaves the text column out of the result.
     """
     names = {f.name.lower() for f in added}
@@ -61,7 +67,7 @@ def with_text_columns(df: DataFrame, text: str, function: TextFunction, added: T
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text):
-                new = function(*text_bytes(part.column(text)))
+                new = function(*text_bytes(part.column(text)), *map(part.column, using))
                 columns = [part.column(f.name) for f in kept]
                 columns += [x if isinstance(x, pa.Array) else pa.array(x, arrow.field(f.name).type) for f, x in zip(added, new)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastery.llm.decontamination import find_benchmark_text
+from mastery.llm.fill_in_middle import fill_in_middle, restore_text
 from mastery.llm.language import fit_languages, identify_language
 from mastery.llm.main_text import extract_main_text
 from mastery.llm.mixing import mix_sources
@@ -13,6 +14,7 @@ from mastery.llm.near_duplicates import near_duplicates
 from mastery.llm.neighbours import nearest_neighbours
 from mastery.llm.quality import fit_quality, score_quality
 from mastery.llm.repeated_text import remove_repeated_text
+from mastery.llm.simhash import simhash_groups
 from mastery.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -89,3 +91,18 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its fill-in-the-middle text and the text restored from that."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = restore_text(fill_in_middle(docs))
+    return found.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and the group of close ones."""
+    found = simhash_groups(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "fingerprint", "component_id")

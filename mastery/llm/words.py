@@ -40,10 +40,11 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 class Words:
     """Words of the texts data[offsets[i]:offsets[i + 1]]: `starts` and `ends`
-    in data, and `first`, where first[i]:first[i + 1] are the words of text i."""
+    in data, and `first`, where first[i]:first[i + 1] are the words of text i.
+    A-Z are lower-cased unless `lower` is false."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, letters: np.ndarray):
-        self.data = LOWER[data]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, letters: np.ndarray, lower: bool = True):
+        self.data = LOWER[data] if lower else data
         inside = np.zeros(len(data) + 1, bool)
         inside[:-1] = letters[self.data]
         cut = np.zeros(len(data) + 1, bool)
@@ -74,6 +75,23 @@ class Words:
             out[first[i] : first[j]] = mix((sums[upto] - sums[start]) * down[start]) >> np.uint64(32)
         return out, first
 
+    def joined(self, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(bytes, offsets) of the texts with their words set apart by one space;
+        `keep` marks the words that stay (default: all)."""
+        words = np.arange(len(self.starts)) if keep is None else np.flatnonzero(keep)
+        first = np.searchsorted(words, self.first)
+        begins, ends = self.starts[words], self.ends[words]
+        later = np.ones(len(words), bool)
+        later[first[:-1][first[:-1] < first[1:]]] = False
+        begins = begins - later  # with the white space before the word
+        edges = np.zeros(len(self.data) + 1, np.int8)
+        edges[begins] = 1
+        edges[ends] -= 1
+        out = self.data.copy()
+        out[begins[later]] = 32
+        inside = np.cumsum(edges[:-1], dtype=np.int8).view(bool)
+        return out[inside], np.append(0, np.cumsum(ends - begins))[first]
+
     def _blocks(self):
         """Words i:j of about BLOCK bytes, with the running sums of their bytes,
         the inverse powers, and the words' starts and ends within the block."""
