@@ -8,17 +8,23 @@ from collections.abc import Iterator
 import numpy as np
 import xxhash
 
-GRAM = 128
 CHUNK = 1 << 20
 _POSITION_BITS = 22
 _POSITION = np.uint64((1 << _POSITION_BITS) - 1)
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the GRAM bytes from every position (the last GRAM - 1 have none)."""
+def _gram_size(window: int) -> int:
+    """Bytes that an anchor is chosen by: the power of two up to a third of a
+    window. Long ones are rarely shared by texts that differ, short ones leave
+    more places to choose from, and so fewer runs."""
+    return max(8, 1 << (window // 3).bit_length() - 1)
+
+
+def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the `size` bytes from every position (the last size - 1 have none)."""
     h = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,)) * np.uint64(0x9E3779B97F4A7C15)
     width = 8
-    while width < GRAM:
+    while width < size:
         h ^= h >> np.uint64(31)
         h = h[:-width] * np.uint64(0xBF58476D1CE4E5B9) + h[width:]
         width *= 2
@@ -63,13 +69,14 @@ def runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[tuple[n
     window's start within the text, number of windows). Equal windows have
     equal anchors, so comparing within an anchor hash finds every repeat.
     """
+    gram = _gram_size(window)
     for i, j, lo, hi in _pieces(offsets, window):
         if hi - lo < window:
             continue
         part = data[lo:hi]
-        grams = _gram_hashes(part)
+        grams = _gram_hashes(part, gram)
         keys = (grams & ~_POSITION) | np.arange(len(grams), dtype=np.uint64)
-        anchor = (_sliding_min(keys, window - GRAM + 1) & _POSITION).astype(np.int64)
+        anchor = (_sliding_min(keys, window - gram + 1) & _POSITION).astype(np.int64)
         starts = np.arange(lo, lo + len(anchor))
         text = np.searchsorted(offsets[i + 1 : j + 1], starts, "right") if j > i + 1 else np.zeros(len(anchor), np.int64)
         inside = starts + window <= offsets[i + 1 + text]

@@ -7,13 +7,16 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mastery.llm.words import text_bytes
 
 SLICE_BYTES = 4 << 20
+FILTER_BITS = 1 << 24
+BITMAP_BITS = 1 << 15  # of one value of bitmap_construct_agg
 TextFunction = Callable[..., list]
 
 
@@ -35,6 +38,29 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def likely_rows(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """Rows whose `column` may be among that of `members`: all that are, and few others.
+
+    Spares a join from moving every row. The values are hashed into bitmaps of
+    FILTER_BITS together (2 MB), so that they can be broadcast at any size; with
+    very many members more rows pass, and the join after it decides.
+    """
+    spot = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    part, at = F.floor(spot / BITMAP_BITS), spot % BITMAP_BITS
+    bitmaps = members.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (part == F.col("_part")) & (F.getbit(byte, (at % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(bitmaps), found, "left_semi")
+
+
+def draw_texts(hashed: DataFrame, label: str, limit: int) -> DataFrame:
+    """(label, _draw) of at most `limit` different texts of each label, those with
+    the smallest hashes. `hashed` holds these two columns; no text is moved."""
+    turn = Window.partitionBy(label).orderBy("_draw")
+    ranked = hashed.select(label, "_draw").distinct().withColumn("_turn", F.row_number().over(turn))
+    return ranked.where(F.col("_turn") <= limit).drop("_turn")
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into pieces of at most `limit` bytes of text (or one row)."""
     _, offsets = text_bytes(batch.column(column))

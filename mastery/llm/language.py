@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mastery.llm.common import with_text_columns
+from mastery.llm.common import draw_texts, with_text_columns
 from mastery.llm.words import LOWER
 
 FEATURES = 2048
@@ -76,28 +76,29 @@ def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE, clusters: int = CENTROIDS) -> LanguageModel:
     """Learn from at most `per_language` texts of each language, drawn by a hash
-    of the text; rows without a text or a language teach nothing.
+    of the text; rows without a text or a language teach nothing, repeated ones once.
 
     A text is rejected later if its cosine is below NEAR of what nearly all
     taught texts reach when cut to the nearest of LENGTHS that isn't longer than
     it; beyond the last of LENGTHS, whole texts set the bar."""
-    turn = Window.partitionBy(language).orderBy(F.xxhash64(text), text)
-    rows = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(language).cast("string"), text)
-    rows = rows.withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= per_language)
+    rows = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    rows = rows.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"), F.xxhash64(text).alias("_draw"))
+    rows = rows.join(F.broadcast(draw_texts(rows, "language", per_language)), ["language", "_draw"])
 
     def run(data: np.ndarray, offsets: np.ndarray) -> list:
         starts = [data[a : min(b, a + LENGTHS[-1])].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
         return [[v.tobytes() for v in gram_counts(data, offsets)], starts]
 
-    counted = with_text_columns(rows, text, run, T.StructType().add("_whole", "binary").add("_start", "binary"), keep_text=False)
-    taught = sorted(counted.collect(), key=lambda r: (r[0], r["_turn"]))
-    languages = sorted({r[0] for r in taught})
+    counted = with_text_columns(rows, "text", run, T.StructType().add("_whole", "binary").add("_start", "binary"), keep_text=False)
+    counted = counted.dropDuplicates(["language", "_draw"])
+    taught = sorted(counted.collect(), key=lambda r: (r["language"], r["_draw"]))
+    languages = sorted({r["language"] for r in taught})
     if not taught:
         return LanguageModel([UNKNOWN], np.zeros((1, FEATURES), np.float32), np.zeros(1, int), np.ones(FEATURES, np.float32))
     counts = np.stack([np.frombuffer(r["_whole"], np.float32) for r in taught])
     weights = np.log((1 + len(taught)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
     vectors = _unit(np.sqrt(counts) * weights)
-    own = np.array([languages.index(r[0]) for r in taught])
+    own = np.array([languages.index(r["language"]) for r in taught])
     parts = [_cluster(vectors[own == i], clusters) for i in range(len(languages))]
     centroids = np.concatenate(parts).astype(np.float32)
     reached = lambda v: float(np.quantile((v @ centroids.T).max(axis=1), 0.01)) * NEAR

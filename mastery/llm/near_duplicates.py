@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mastery.llm.common import Scratch, with_text_columns
+from mastery.llm.common import Scratch, likely_rows, with_text_columns
 from mastery.llm.components import components
 from mastery.llm.shingles import min_max_signatures, shingle_sets
 from mastery.llm.words import mix
@@ -19,8 +19,6 @@ PERMUTATIONS = 64
 BAND_ROWS = 4
 BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCUMENTS = 4_000
-FILTER_BITS = 1 << 24
-BITMAP_BITS = 1 << 15  # of one value of bitmap_construct_agg
 
 
 def _fingerprint(shingles: np.ndarray) -> bytes:
@@ -99,21 +97,6 @@ def _spanning_links(block: pd.DataFrame, percent: int) -> Iterator[tuple[bytes,
                 yield nodes[i], nodes[j]
 
 
-def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Rows of `docs` whose id may be one of `members`: all that are, and few others.
-
-    Spares a join from moving every text. The ids are hashed into bitmaps of
-    FILTER_BITS together (2 MB), so that they can be broadcast at any size; with
-    very many members more rows pass, and the join after it decides.
-    """
-    spot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    part, at = F.floor(spot / BITMAP_BITS), spot % BITMAP_BITS
-    bitmaps = members.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(at).alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = (part == F.col("_part")) & (F.getbit(byte, (at % 8).cast("int")) == 1)
-    return docs.join(F.broadcast(bitmaps), found, "left_semi")
-
-
 def near_duplicates(
     docs: DataFrame, text: str = "text", id_column: str = "doc_id", width: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -155,7 +138,7 @@ def near_duplicates(
     bins = 1 + int(members.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    texts = _likely_members(texts, members).join(members.drop("n"), "id")
+    texts = likely_rows(texts, members, "id").join(members.drop("n"), "id")
     sets = with_text_columns(texts, "text", _set_bytes(width), T.StructType().add("_own", binary).add("shingles", binary), keep_text=False)
     side = F.pmod(F.xxhash64("node"), F.col("blocks"))
     sets = sets.where("_own = node").select("node", "label", "blocks", "shingles", side.alias("side"))

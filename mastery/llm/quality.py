@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mastery.llm.common import with_text_columns
+from mastery.llm.common import draw_texts, with_text_columns
 from mastery.llm.words import SPACED, Words
 
 SAMPLE_PER_LABEL = 3000
@@ -59,11 +59,13 @@ def _design(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.n
 
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Fit the document classifier on at most `per_label` texts of each label (1
-    good, 0 poor), drawn by a hash of the text; both labels weigh the same."""
-    turn = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
-    rows = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
-    rows = rows.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= per_label)
-    taught = with_text_columns(rows, "text", _describe, _FEATURES, keep_text=False).orderBy("label", "turn").collect()
+    good, 0 poor), drawn by a hash of the text; both labels weigh the same. A
+    repeated text teaches once."""
+    rows = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1))
+    rows = rows.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"), F.xxhash64(text).alias("_draw"))
+    rows = rows.join(F.broadcast(draw_texts(rows, "label", per_label)), ["label", "_draw"])
+    described = with_text_columns(rows, "text", _describe, _FEATURES, keep_text=False).dropDuplicates(["label", "_draw"])
+    taught = sorted(described.collect(), key=lambda r: (r["label"], r["_draw"]))
     y = np.array([r["label"] for r in taught], float)
     n = len(_CLASSES) + 3
     if len(set(y)) < 2:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastery.llm.common import draw_texts
 from mastery.llm.decontamination import find_benchmark_text
 from mastery.llm.fill_in_middle import fill_in_middle, restore_text
 from mastery.llm.language import fit_languages, identify_language
@@ -12,9 +13,11 @@ from mastery.llm.main_text import extract_main_text
 from mastery.llm.mixing import mix_sources
 from mastery.llm.near_duplicates import near_duplicates
 from mastery.llm.neighbours import nearest_neighbours
+from mastery.llm.quality import SAMPLE_PER_LABEL as QUALITY_SAMPLE
 from mastery.llm.quality import fit_quality, score_quality
 from mastery.llm.repeated_text import remove_repeated_text
 from mastery.llm.simhash import simhash_groups
+from mastery.llm.toxicity import SAMPLE_PER_LABEL as TOXICITY_SAMPLE
 from mastery.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -63,21 +66,25 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
 
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return docs.where(~held_out()).join(_table(spark, folder, "labels"), "doc_id")
+def _labelled(spark: SparkSession, folder: str, label: str, limit: int) -> DataFrame:
+    """At most `limit` texts of each value of a label, none of them held out. Labels
+    meet hashes of the texts first, so that only the chosen texts are moved."""
+    docs = _table(spark, folder, "documents").where(~held_out()).select("doc_id", "text", F.xxhash64("text").alias("_draw"))
+    labels = _table(spark, folder, "labels").where(F.col(label).isNotNull()).select("doc_id", label)
+    hashed = docs.where("text IS NOT NULL").select("doc_id", "_draw").join(labels, "doc_id")
+    return docs.join(F.broadcast(draw_texts(hashed, label, limit)), "_draw").dropDuplicates(["_draw", label]).drop("_draw")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learned from labels not held out."""
-    found = score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), fit_toxicity(_labelled(spark, folder)))
+    found = score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), fit_toxicity(_labelled(spark, folder, "toxic", TOXICITY_SAMPLE)))
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good every document is, given its source and the source's languages."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
-    found = score_quality(docs, fit_quality(_labelled(spark, folder)), "source", "lang")
+    found = score_quality(docs, fit_quality(_labelled(spark, folder, "quality", QUALITY_SAMPLE)), "source", "lang")
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

@@ -15,7 +15,8 @@ from mastery.llm.common import Scratch, with_text_columns
 from mastery.llm.suffixes import common_prefixes, suffix_array
 
 SHARD_BYTES = 2 << 20
-_PLACED = np.dtype([("a", "<u8"), ("b", "<u8"), ("anchor", "<i8"), ("content", "<i8"), ("lo", "<i8")])
+_PLACED = np.dtype([("a", "<u8"), ("b", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("anchor", "<i8"), ("content", "<i8"), ("lo", "<i8")])
+_INK = bytes(b for b in range(256) if not bytes([b]).isspace())
 _RUN_FIELDS = [pa.field("anchor", pa.int64()), pa.field("content", pa.int64()), pa.field("start", pa.int32()), pa.field("windows", pa.int32())]
 _RUN = T.ArrayType(T.StructType().add("anchor", "long").add("content", "long").add("start", "integer").add("windows", "integer"))
 
@@ -39,7 +40,7 @@ def repeated_windows(pieces: list[bytes], twice: np.ndarray, window: int) -> tup
     marks pieces that stand for several equal ones.
 
     Returns (piece, offset, repeated, leader) per window; `leader` is true for
-    one window of each set of equal ones.
+    the first window of each set of equal ones.
     """
     size = np.array([len(p) for p in pieces])
     data = np.frombuffer(b"\xff".join(pieces) + b"\xff" + bytes(window + 16), np.uint8)
@@ -60,7 +61,8 @@ def repeated_windows(pieces: list[bytes], twice: np.ndarray, window: int) -> tup
     weight = np.bincount(group, 1 + twice[np.searchsorted(starts, ranked, "right") - 1])
     repeated, leader = np.zeros(n, bool), np.zeros(n, bool)
     repeated[ranked] = weight[group] > 1
-    leader[ranked] = ~same
+    if len(ranked):
+        leader[np.minimum.reduceat(ranked, np.flatnonzero(~same))] = True
     return piece, positions - starts[piece], repeated[positions], leader[positions]
 
 
@@ -74,16 +76,17 @@ def _intervals(rows: pd.DataFrame, piece: np.ndarray, offset: np.ndarray) -> pd.
     return pd.DataFrame({"anchor": keys["anchor"].to_numpy(), "content": keys["content"].to_numpy(), "lo": offset[first], "hi": offset[last] + 1})
 
 
-def _search_shard(window: int, shards: int):
+def _search_shard(window: int, shards: int, keep_first: bool):
     """Repeats within a shard. Where an anchor is spread over several shards,
-    one window of each set of equal ones goes on to the merge: as a hash with
+    the first window of each set of equal ones goes on to the merge: as a hash with
     its place, sorted, in one array for each part of the merge."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["anchor", "content"], ignore_index=True)
+        rows = rows.sort_values(["_k1", "_k2", "start"]).drop_duplicates(["anchor", "content"], ignore_index=True)
         pieces = rows["bytes"].tolist()
         piece, offset, repeated, leader = repeated_windows(pieces, rows["twice"].to_numpy(), window)
-        out = _intervals(rows, piece[repeated], offset[repeated]).assign(part=0, windows=None)
+        gone = repeated & ~leader if keep_first else repeated
+        out = _intervals(rows, piece[gone], offset[gone]).assign(part=0, windows=None)
         spread = leader & rows["spread"].to_numpy()[piece]
         if not spread.any():
             return out
@@ -91,7 +94,10 @@ def _search_shard(window: int, shards: int):
         hashes = b"".join(xxhash.xxh3_128_digest(pieces[p][o : o + window]) for p, o in zip(piece.tolist(), offset.tolist()))
         found = np.empty(len(piece), _PLACED)
         found["a"], found["b"] = np.frombuffer(hashes, "<u8").reshape(-1, 2).T
-        found["anchor"], found["content"], found["lo"] = rows["anchor"].to_numpy()[piece], rows["content"].to_numpy()[piece], offset
+        owner = rows[["_k1", "start", "anchor", "content"]].to_numpy()[piece]
+        found["doc"], found["at"], found["anchor"], found["content"] = owner.T
+        found["at"] += offset
+        found["lo"] = offset
         part = (found["a"] % np.uint64(shards)).astype(np.int64)
         order = np.lexsort((found["b"], found["a"], part))
         edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
@@ -101,15 +107,19 @@ def _search_shard(window: int, shards: int):
     return run
 
 
-def _merge_shards(rows: pd.DataFrame) -> pd.DataFrame:
+def _merge_shards(rows: pd.DataFrame, keep_first: bool) -> pd.DataFrame:
     """Windows that several shards hold, by binary search of each shard's sorted
-    hashes in the merged ones."""
+    hashes in the merged ones; without the first of equal ones if that is kept."""
     arrays = [np.frombuffer(w, _PLACED) for w in rows["windows"]]
     key = [("a", "<u8"), ("b", "<u8")]
     bare = [np.rec.fromarrays([x["a"], x["b"]], dtype=key) for x in arrays]
     merged = np.sort(np.concatenate(bare), order=("a", "b"))
     shared = [x[np.searchsorted(merged, k, "right") - np.searchsorted(merged, k, "left") > 1] for x, k in zip(arrays, bare)]
-    found = np.sort(np.concatenate(shared), order=("anchor", "content", "lo"))
+    found = np.concatenate(shared)
+    if keep_first:
+        found = np.sort(found, order=("a", "b", "doc", "at"))
+        found = found[1:][(found["a"][1:] == found["a"][:-1]) & (found["b"][1:] == found["b"][:-1])]
+    found = np.sort(found, order=("anchor", "content", "lo"))
     new = np.append(True, (found["anchor"][1:] != found["anchor"][:-1]) | (found["content"][1:] != found["content"][:-1]))[: len(found)]
     owners = pd.DataFrame({"anchor": found["anchor"][new], "content": found["content"][new]})
     return _intervals(owners, np.cumsum(new) - 1, found["lo"])
@@ -126,7 +136,19 @@ def _covered(spans: list, window: int) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeated_text(docs: DataFrame, text: str = "text", id_column: str = "doc_id", window: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def _whole_words(text: bytes, a: int, b: int) -> tuple[int, int]:
+    """The range without a word that it holds only a part of."""
+    if a and not text[a - 1 : a].isspace():
+        a += len(text[a:b]) - len(text[a:b].lstrip(_INK))
+    if b < len(text) and not text[b : b + 1].isspace():
+        b = a + len(text[a:b].rstrip(_INK))
+    return a, b
+
+
+def remove_repeated_text(
+    docs: DataFrame, text: str = "text", id_column: str = "doc_id", window: int = 400,
+    keep_first: bool = False, least_words: int = 0, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Find every byte that lies in a `window`-byte string which also starts
     elsewhere in the corpus, in the same document or another.
 
@@ -136,6 +158,11 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", id_column: str = "
     repeated rows count as copies of each other, and strings never cross
     documents.
 
+    With `keep_first`, one of the places where a string starts keeps it: all
+    strings that two documents share stay in the same one of them. With
+    `least_words`, only ranges of that many words or more are removed, and words
+    that are partly in a range stay whole.
+
     All windows of a text are cut into runs that share a content-defined
     anchor. Runs under an anchor seen once can't repeat, and where all runs of
     an anchor are equal, all of them do. The others go to shards by anchor:
@@ -149,12 +176,16 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", id_column: str = "
     per_text = with_text_columns(keyed.select("_k1", "_k2", text), text, _anchor_runs(window), T.StructType().add("runs", _RUN), keep_text=False)
     found = scratch.table(per_text.select("_k1", "_k2", F.inline("runs")), "runs")
 
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    anchors = anchors.where("n > 1").select("anchor", F.expr("low != high").alias("mixed"))
+    place = F.struct("_k1", "_k2", "start")
+    first = [F.min(place).alias("first")] if keep_first else []
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), *first)
+    anchors = anchors.where("n > 1").select("anchor", F.expr("low != high").alias("mixed"), *["first"][: len(first)])
     repeated = scratch.table(found.join(anchors, "anchor"), "repeated")
-    whole = repeated.where("NOT mixed").selectExpr("_k1", "_k2", "start AS lo", "start + windows AS hi")
+    whole = repeated.where("NOT mixed")
+    if keep_first:
+        whole = whole.where(place != F.col("first"))
 
-    mixed = repeated.where("mixed")
+    mixed = repeated.where("mixed").drop("first")
     distinct = mixed.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("_k1", "_k2", "start", "windows")).alias("at"))
     distinct = scratch.table(distinct.select("anchor", "content", F.expr("n > 1").alias("twice"), "at.*"), "distinct")
     size = F.sum(F.col("windows") + F.lit(window))
@@ -163,19 +194,24 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", id_column: str = "
     salted = F.pmod(F.xxhash64("anchor", F.when(F.col("parts") > 1, F.pmod("content", "parts")).otherwise(0)), F.lit(shards))
     placed = distinct.join(spread, "anchor").select("*", salted.alias("shard"), F.expr("parts > 1").alias("spread"))
     cut = F.expr(f"substring({text}, start + 1, windows + {window - 1})").alias("bytes")
-    pieces = keyed.select("_k1", "_k2", text).join(placed, ["_k1", "_k2"]).select("shard", "anchor", "content", "twice", "spread", cut)
+    pieces = keyed.select("_k1", "_k2", text).join(placed, ["_k1", "_k2"]).select("shard", "anchor", "content", "twice", "spread", "_k1", "_k2", "start", cut)
     ranges = "anchor long, content long, lo int, hi int"
-    searched = pieces.groupBy("shard").applyInPandas(_search_shard(window, shards), f"{ranges}, part long, windows binary")
+    searched = pieces.groupBy("shard").applyInPandas(_search_shard(window, shards, keep_first), f"{ranges}, part long, windows binary")
     searched = scratch.table(searched, "searched")
-    merged = searched.where("windows IS NOT NULL").groupBy("part").applyInPandas(lambda rows: _merge_shards(rows), ranges)
+    merged = searched.where("windows IS NOT NULL").groupBy("part").applyInPandas(lambda rows: _merge_shards(rows, keep_first), ranges)
     hits = searched.where("windows IS NULL").select("anchor", "content", "lo", "hi").union(merged)
+    if keep_first:  # later copies of a run go as a whole, the first one where another run has the same
+        copies = mixed.join(distinct.select("anchor", "content", F.struct("_k1", "_k2", "start").alias("first")), ["anchor", "content"])
+        whole = whole.select(*mixed.columns).union(copies.where(place != F.col("first")).select(*mixed.columns))
+        mixed = copies.where(place == F.col("first"))
     partly = mixed.join(hits, ["anchor", "content"]).selectExpr("_k1", "_k2", "start + lo AS lo", "start + hi AS hi")
 
+    whole = whole.selectExpr("_k1", "_k2", "start AS lo", "start + windows AS hi")
     spans = whole.union(partly).groupBy("_k1", "_k2").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
-    return _without_spans(keyed.join(spans, ["_k1", "_k2"], "left").drop("_k1", "_k2"), text, window)
+    return _without_spans(keyed.join(spans, ["_k1", "_k2"], "left").drop("_k1", "_k2"), text, window, least_words)
 
 
-def _without_spans(docs: DataFrame, text: str, window: int) -> DataFrame:
+def _without_spans(docs: DataFrame, text: str, window: int, least_words: int) -> DataFrame:
     ranges = T.ArrayType(T.StructType().add("start", "integer").add("end", "integer"))
     schema = T.StructType([f for f in docs.schema if f.name not in ("spans", text)]).add("removed", ranges).add("kept", "binary")
 
@@ -184,6 +220,9 @@ def _without_spans(docs: DataFrame, text: str, window: int) -> DataFrame:
             removed, kept = [], []
             for whole, spans in zip(rows[text], rows["spans"]):
                 cut = _covered([(s["lo"], s["hi"]) for s in spans], window) if spans is not None else []
+                if least_words:
+                    cut = [_whole_words(whole, a, b) for a, b in cut]
+                    cut = [(a, b) for a, b in cut if len(whole[a:b].split()) >= least_words]
                 edges = [0, *(x for span in cut for x in span), len(whole)]
                 removed.append([{"start": a, "end": b} for a, b in cut])
                 kept.append(b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2])))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mastery.llm.common import Scratch, with_text_columns
+from mastery.llm.common import Scratch, likely_rows, with_text_columns
 from mastery.llm.components import components
 from mastery.llm.words import SPACED, Words
 
@@ -96,7 +96,8 @@ def _close_links(prints: DataFrame, scratch: Scratch) -> DataFrame:
     shared = variants.groupBy("key").agg(F.count("*").alias("n"), F.min("fingerprint").alias("u"), F.max("fingerprint").alias("v"))
     shared = scratch.table(shared.where("n > 1"), "shared")
     pairs = shared.where("n = 2 AND bit_count(u ^ v) <= 2").select("u", "v")
-    several = variants.join(shared.where("n > 2").select("key", "n"), "key")
+    common = shared.where("n > 2").select("key", "n")
+    several = likely_rows(variants, common, "key").join(common, "key")
     listed = several.where(F.col("n") <= COMPARED).groupBy("key").agg(F.collect_list("fingerprint").alias("members"))
     crowded = several.where(F.col("n") > COMPARED).select("fingerprint").distinct()
     two = crowded.withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(BITS - 2))))

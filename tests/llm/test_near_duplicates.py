@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from mastery.llm import near_duplicates as nd
+from mastery.llm.common import likely_rows
 
 
 def expected(rows):
@@ -63,5 +64,5 @@ def test_missing_and_repeated_ids(spark):
 
 def test_filter_keeps_every_member_and_few_others(spark):
     ids = spark.range(20_000)
-    found = {r.id for r in nd._likely_members(ids, ids.where("id % 10 = 0")).collect()}
+    found = {r.id for r in likely_rows(ids, ids.where("id % 10 = 0"), "id").collect()}
     assert found >= set(range(0, 20_000, 10)) and len(found) < 2_100

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mastery.llm.repeated_text import remove_repeated_text
 
@@ -48,3 +49,32 @@ def test_repeated_rows_are_copies_and_no_rows_give_none(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, text[:450])], "doc_id long, text string")
     assert [len(r.kept) for r in remove_repeated_text(docs).collect()] == [0, 0, 0]
     assert remove_repeated_text(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("shard_bytes", [2 << 20, 3000])
+def test_first_copy_stays(spark, shard_bytes):
+    docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string")
+    found = remove_repeated_text(docs, window=160, keep_first=True, shard_bytes=shard_bytes)
+    kept = {r.doc_id: bytes(r.kept) for r in found.collect()}
+    seen = set()
+    for r in docs.orderBy(F.xxhash64("doc_id", F.coalesce("text", F.lit("")))).collect():  # the order in which texts keep strings
+        text = (r.text or "").encode()
+        gone = np.zeros(len(text), bool)
+        for i in range(len(text) - 159):
+            if text[i : i + 160] in seen:
+                gone[i : i + 160] = True
+            seen.add(text[i : i + 160])
+        assert kept[r.doc_id] == bytes(np.frombuffer(text, np.uint8)[~gone])
+
+
+def test_passages_of_many_short_words(spark):
+    rng = np.random.default_rng(6)
+    prose = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), rng.integers(1, 5))) for _ in range(n))
+    passage, line = prose(55), "x".join(prose(8).split()) + " " + "y" * 150
+    texts = [f"{prose(30)} one{passage}. {prose(9)} {line}", f"{prose(20)} {line} {prose(40)} alone{passage}.end {prose(5)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: bytes(r.kept).decode() for r in remove_repeated_text(docs, window=120, keep_first=True, least_words=50).collect()}
+    middle = " ".join(passage.split()[1:-1])
+    assert sorted(middle in kept[i] for i in kept) == [False, True]
+    for i, text in enumerate(texts):
+        assert line in kept[i] and set(kept[i].split()) <= set(text.split())  # no word is cut
