@@ -69,13 +69,15 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
            stamp: Mapping[str, Column] | None = None,
            insert_only: Sequence[str] = (),
            preserve: Sequence[str] = (),
+           settled: str | None = None,
            unless: Column | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``; returns the whole new table.
 
     Columns of ``target`` not in ``keys``, ``stamp``, ``insert_only`` or
     ``preserve`` are replaced from ``source`` on a match. ``stamp`` maps
     columns (run time, version, run id) to the values matched and inserted rows
-    get. Stored rows for which ``unless`` holds stay as they are; it may compare
+    get. Insert-only columns follow the source where its boolean column
+    ``settled``, if named, is false. Stored rows for which ``unless`` holds stay as they are; it may compare
     stored columns with the source's, named by :func:`source_col`.
     """
     stamp = dict(stamp or {})
@@ -91,6 +93,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     matched_or_new = F.col(_S).isNotNull()
     if unless is not None:
         matched_or_new &= ~(stored & F.coalesce(unless, F.lit(False)))
+    keeps = stored if settled is None else stored & F.coalesce(source_col(settled), F.lit(True))
     out = []
     for c in cols:
         if c in keys:
@@ -100,7 +103,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
         elif c in preserve:
             v = F.col(c)
         elif c in insert_only:
-            v = F.when(stored, F.col(c)).otherwise(F.col(source_col(c)))
+            v = F.when(keeps, F.col(c)).otherwise(F.col(source_col(c)))
         else:
             v = F.when(matched_or_new, F.col(source_col(c))).otherwise(F.col(c))
         out.append(v.cast(target.schema[c].dataType).alias(c))

@@ -161,6 +161,14 @@ def math_question_stats(math_attempts: DataFrame, *,
 HEADWORD_KEYS = ("user_id", "course_id", "lesson_id", "headword_key")
 
 
+def headword_rows(attempts: DataFrame,
+                  courses: tuple[int, ...] = VOCABULARY_COURSES) -> DataFrame:
+    """Vocabulary attempts with their headword lower-cased as ``headword_key``."""
+    return vocabulary_attempts(attempts, courses).select(
+        "user_id", "course_id", "lesson_id", F.lower("headword").alias("headword_key"),
+        *ATTEMPT_VALUES)
+
+
 def headword_states(attempts: DataFrame, *,
                     courses: tuple[int, ...] = VOCABULARY_COURSES) -> DataFrame:
     """Vocabulary attempts reduced once to states per (user, course, lesson,
@@ -173,10 +181,7 @@ def headword_states(attempts: DataFrame, *,
     headwords (:func:`lesson_states_from_headwords`). States are sums and
     maxima, so both are exactly what aggregating the raw attempts would give.
     """
-    rows = vocabulary_attempts(attempts, courses).select(
-        "user_id", "course_id", "lesson_id", F.lower("headword").alias("headword_key"),
-        *row_state())
-    return combine(rows, HEADWORD_KEYS)
+    return combine(state_rows(headword_rows(attempts, courses), HEADWORD_KEYS), HEADWORD_KEYS)
 
 
 def word_groups_from_headwords(states: DataFrame, words: DataFrame,

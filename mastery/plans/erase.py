@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastery.plans.changes import consolidate
 from mastery.plans.lanes import LANES, LESSON_TABLE
 from mastery.sources.store import SnapshotStore
 
@@ -24,8 +25,12 @@ def erase_departed_learners(store: SnapshotStore) -> tuple[DataFrame, list[str]]
     Returns the rows removed per insight table and learner, and the folders of
     older snapshots that still hold them: the store removes those it wrote in this
     run, the caller those of earlier runs, once no job reads them. Rows without a
-    learner stay. A stopped erasure is repaired by running it again.
+    learner stay. A stopped erasure is repaired by running it again. The checkpoint
+    of a stream keeps its totals, which no later batch shows; start a new store and
+    checkpoint from the remaining files to be rid of those.
     """
+    for lane in LANES.values():
+        consolidate(store, lane)
     logs = [lane.attempts_table for lane in LANES.values()]
     insights = [*(lane.insight_table for lane in LANES.values()), LESSON_TABLE]
     active = reduce(DataFrame.union, [store.read(t).select("user_id") for t in logs]).distinct()

@@ -317,7 +317,8 @@ def nightly_lanes(spark: SparkSession, base: str) -> DataFrame:
     return reports_frame(store, run_nightly(store, REPORT_STAMP))
 
 
-def _all_finished(reports: list[LaneReport]) -> None:
+def all_finished(reports: list[LaneReport]) -> None:
+    """Raise if a lane failed."""
     failed = [(r.lane, r.error) for r in reports if r.status != "SUCCESS"]
     if failed:
         raise RuntimeError(f"lanes failed: {failed}")
@@ -326,14 +327,14 @@ def _all_finished(reports: list[LaneReport]) -> None:
 def initial_backfill(spark: SparkSession, base: str) -> DataFrame:
     """First run with no prior insight rows or marks; returns the word table."""
     store = new_store(spark, base, "backfill", seed_tables=INPUT_TABLES)
-    _all_finished(run_nightly(store, REPORT_STAMP))
+    all_finished(run_nightly(store, REPORT_STAMP))
     return store.read(SYNONYM.insight_table)
 
 
 def advance_checkpoints(spark: SparkSession, base: str) -> DataFrame:
     """The progress-mark table after a full run of all three lanes."""
     store = new_store(spark, base, "advance_checkpoints")
-    _all_finished(run_nightly(store, REPORT_STAMP))
+    all_finished(run_nightly(store, REPORT_STAMP))
     return store.read(MARKS_TABLE)
 
 
@@ -342,7 +343,7 @@ def publish_nightly_insights(spark: SparkSession, base: str) -> DataFrame:
     store, app = new_store(spark, base, "publish_nightly"), new_store(spark, base, "app")
     reports = run_nightly(store, REPORT_STAMP)
     published = publish_run(store, app, reports)
-    _all_finished(reports)
+    all_finished(reports)
     return published
 
 

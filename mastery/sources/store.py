@@ -152,15 +152,27 @@ class SnapshotStore:
         df.write.mode("errorifexists").parquet(path)
         self._written.add(path)
 
-    def rewrite(self, table: str, df: DataFrame) -> None:
-        """Commit ``df`` in place of the newest snapshot, under the same version.
+    def rewrite(self, table: str, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Commit ``df`` in place of snapshot ``version`` (default: the newest),
+        which needn't exist yet, and return it, read back.
 
         Streams number their snapshots by batch, so a correction between two
         batches must not take the next batch's number.
         """
-        version, revision, _ = max(self._folders(table), default=(1, -1, ""))
+        folders = self._folders(table)
+        if version is None:
+            version = folders[-1][0] if folders else 1
+        revision = max((r for v, r, _ in folders if v == version), default=-1)
         part = f"r{revision + 1:06d}" if revision >= 0 else ""
-        self._save(df, f"{self.root}/{table}/v{version:012d}{part}-{uuid.uuid4().hex[:8]}")
+        path = f"{self.root}/{table}/v{version:012d}{part}-{uuid.uuid4().hex[:8]}"
+        self._save(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read_since(self, table: str, version: int) -> DataFrame | None:
+        """All snapshots after ``version`` together, for tables whose snapshots add
+        to each other; None if there are none."""
+        paths = [path for v, path in self._committed(table).items() if v > version]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def remove_older(self, table: str) -> list[str]:
         """Remove all snapshots but the newest that this object wrote.
