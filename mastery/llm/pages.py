@@ -9,7 +9,7 @@ from typing import NamedTuple
 import xxhash
 
 #: Elements that hold no readable text, and elements without an end tag.
-SILENT = frozenset("button canvas head iframe math noscript object option script select style svg template textarea title".split())
+SILENT = frozenset("button annotation annotation-xml canvas head iframe noscript object option script select style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Elements that belong to a line of text; all others begin a new block.
@@ -22,9 +22,23 @@ AROUND_WORDS = frozenset(
     "disqus footer form menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion recommended related "
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 HEADER = frozenset(["header", "masthead"])
+
+#: Words that may stand beside those in such a name, and elements that no name puts aside.
+NEUTRAL_WORDS = frozenset("area bar block bottom box container content group inner left links list main page primary right secondary section site top wrap wrapper".split())
+WHOLE = frozenset("article body html main".split())
 MAIN = frozenset(["article", "main"])
 
 
+def names_part(given: dict[str, str | None], parts: frozenset[str]) -> bool:
+    """Whether a class, id or role is the name of one of these parts: `cookie-notice`
+    or `sidebar-left` is, `share-price` or `no-sidebar` isn't."""
+    for name in " ".join(given.get(k) or "" for k in ("class", "id", "role")).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+        if words & parts and words <= parts | NEUTRAL_WORDS:
+            return True
+    return False
+
+
 class Block(NamedTuple):
     """`place` is the same for equal paths of elements and classes; `main` is true
     within an article, `around` in a part that is named as not belonging to it."""
@@ -66,11 +80,10 @@ class _Reader(HTMLParser):
         if tag == "p" or self.open[-1].tag == tag == "li":
             self.close_element(tag)  # an unclosed paragraph or item ends where the next begins
         parent, given = self.open[-1], dict(attrs)
-        named = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
-        words = set(re.findall(r"[a-z]+", named))
         main = parent.main or tag in MAIN or given.get("role") == "main"
-        header = not main and (tag == "header" or bool(words & HEADER))
-        around = parent.around or header or tag in AROUND or bool(words & AROUND_WORDS) or "hidden" in given
+        header = not main and (tag == "header" or names_part(given, HEADER))
+        named = tag in AROUND or names_part(given, AROUND_WORDS) or "hidden" in given
+        around = parent.around or (tag not in WHOLE and (header or named))
         place = parent.place if tag in INLINE else xxhash.xxh3_64_intdigest(f"{parent.place}/{tag}.{given.get('class') or ''}".encode("utf-8", "replace")) >> 1
         self.open.append(_Element(tag, place, main, around, parent.silent or tag in SILENT))
         self.count[tag] = self.count.get(tag, 0) + 1

@@ -22,7 +22,7 @@ LEVEL = 5
 COMMON_WORDS = 300
 LEAST_BEGINNING = 4
 MOST_BEGINNING = 12
-LEAST_SHARE = 0.02
+LEAST_TEXTS = 4
 CONTRAST = 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -78,8 +78,9 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     by a hash of the text; rows without a text or label teach nothing.
 
     Both hold the common words of ordinary text. The toxic one adds beginnings of
-    words that stand in LEAST_SHARE of the toxic texts or more and CONTRAST times
-    as often as in ordinary ones; the other adds as many further ordinary words.
+    words, short words as a whole, that LEAST_TEXTS toxic texts or more have and
+    CONTRAST times as large a share of them as of ordinary ones; the other adds as
+    many further ordinary words.
     Of near copies only one counts here.
     The threshold is the one that best tells the taught texts apart.
     """
@@ -96,10 +97,10 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     counts = lambda df, c: df.groupBy(c).agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
     common = counts(worded.select("label", F.explode("words").alias("word")).where("word != ''"), "word")
     common = [r.word for r in common.orderBy(F.desc("ordinary"), "word").limit(COMMON_WORDS + 200).collect()]
-    cuts = F.transform(F.sequence(F.lit(LEAST_BEGINNING), F.lit(MOST_BEGINNING)), lambda n: F.transform("words", lambda w: F.when(F.length(w) >= n, F.left(w, n))))
+    cuts = F.transform(F.sequence(F.lit(LEAST_BEGINNING), F.lit(MOST_BEGINNING)), lambda n: F.transform("words", lambda w: F.when((F.length(w) >= n) | ((n == LEAST_BEGINNING) & (w != "")), F.left(w, n))))
     begun = worded.select("label", F.explode(F.array_distinct(F.flatten(cuts))).alias("begin")).where("begin IS NOT NULL")
     share = F.col("toxic") / total[1]
-    typical = counts(begun, "begin").where((share >= LEAST_SHARE) & (share >= CONTRAST * (F.col("ordinary") + 0.5) / total[0]))
+    typical = counts(begun, "begin").where((F.col("toxic") >= LEAST_TEXTS) & (share >= CONTRAST * (F.col("ordinary") + 0.5) / total[0]))
     df = {r.begin: r.toxic for r in typical.collect()}
     whole = [p for p in df if not any(q != p and q.startswith(p) and df[q] >= 0.9 * df[p] for q in df)]
     stems = sorted(p for p in whole if not any(q != p and p.startswith(q) for q in whole))
