@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from mastery.llm.common import Scratch
 
 NEIGHBOURS = 40
+JOINED = 20
+SEARCHED = 80
 CUTS = 12
 BLOCK = 2_000
 ROWS = 500
@@ -72,10 +74,11 @@ def _compare_all(ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, k: i
     return np.repeat(ids, k), np.concatenate(found), np.concatenate(scores)
 
 
-def _compare_nearer(ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The others in a small group that are nearer to a vector than its `least`."""
+def _compare_nearer(ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, least: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The others in a small group that are nearer to a vector than its `least`.
+    Two members that were both here a round ago have been compared already."""
     similar = (vectors @ vectors.T) * lengths
-    u, v = np.nonzero(similar > least[:, None])
+    u, v = np.nonzero((similar > least[:, None]) & (fresh[:, None] | fresh))
     return ids[u], ids[v], similar[u, v]
 
 
@@ -84,7 +87,7 @@ def _in_groups(compare: Callable, *given: str):
     columns that `compare` needs besides ids and vectors."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["part", "id"]).sort_values("part", kind="stable")
+        rows = rows.sort_values(["part", "id", *given]).drop_duplicates(["part", "id"])
         part = rows["part"].to_numpy()
         columns = [rows["id"].to_numpy(), *_vectors(rows["code"]), *(rows[c].to_numpy() for c in given)]
         edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
@@ -96,8 +99,8 @@ def _in_groups(compare: Callable, *given: str):
     return run
 
 
-def _merged(found: DataFrame, bins: int) -> DataFrame:
-    return found.groupBy(F.pmod(F.xxhash64("u"), F.lit(bins))).applyInPandas(lambda rows: _best(*_flat(rows), NEIGHBOURS), _GRAPH)
+def _merged(found: DataFrame, bins: int, k: int = NEIGHBOURS) -> DataFrame:
+    return found.groupBy(F.pmod(F.xxhash64("u"), F.lit(bins))).applyInPandas(lambda rows: _best(*_flat(rows), k), _GRAPH)
 
 
 def _first_graph(nodes: DataFrame, n: int, dimensions: int, bins: int) -> DataFrame:
@@ -130,25 +133,45 @@ def _first_graph(nodes: DataFrame, n: int, dimensions: int, bins: int) -> DataFr
     return _merged(near.union(nodes.select("id", "code").mapInPandas(to_longest, _GRAPH)), bins)
 
 
-def _descend(graph: DataFrame, nodes: DataFrame, bins: int) -> DataFrame:
+def _ties(lists: DataFrame, before: DataFrame | None, nearest: int) -> DataFrame:
+    """Each u with its nearest v, and whether v is new since the lists `before`."""
+    v = F.slice("v", 1, nearest)
+    if before is None:
+        return lists.select("u", F.explode(v).alias("v"), F.lit(True).alias("fresh"))
+    both = lists.join(before.select("u", v.alias("old")), "u", "left").select("u", "old", F.explode(v).alias("v"))
+    return both.select("u", "v", (~F.coalesce(F.array_contains("old", F.col("v")), F.lit(False))).alias("fresh"))
+
+
+def _descend(graph: DataFrame, before: DataFrame | None, nodes: DataFrame, bins: int) -> DataFrame:
     """One round of NN-descent: the nodes that share a neighbour are compared with
-    each other. A node that many others are near to has several groups."""
-    ties = graph.select("u", F.explode("v").alias("v"))
-    back = ties.select(F.col("v").alias("centre"), F.col("u").alias("id"))
+    each other, if one of them is new there. A node that many others are near to
+    has several groups."""
+    ties = _ties(graph, before, JOINED)
+    back = ties.select(F.col("v").alias("centre"), F.col("u").alias("id"), "fresh")
     groups = back.groupBy("centre").agg(F.ceil(F.count("*") / (2 * NEIGHBOURS)).alias("parts"))
-    back = back.join(groups, "centre").select("centre", "id", F.pmod(F.xxhash64("id"), "parts").alias("p"))
-    ahead = ties.join(groups, ties["u"] == groups["centre"], "left").select(F.col("u").alias("centre"), F.col("v").alias("id"), F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("p"))
-    members = ahead.union(back).select("id", F.xxhash64("centre", F.col("p").cast("long")).alias("part"))
+    back = back.join(groups, "centre").select("centre", "id", "fresh", F.pmod(F.xxhash64("id"), "parts").alias("p"))
+    ahead = ties.join(groups, ties["u"] == groups["centre"], "left").select(F.col("u").alias("centre"), F.col("v").alias("id"), "fresh", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("p"))
+    members = ahead.union(back).select("id", "fresh", F.xxhash64("centre", F.col("p").cast("long")).alias("part"))
     least = F.when(F.size("v") == NEIGHBOURS, F.element_at("s", -1)).otherwise(float("-inf"))
     known = nodes.select("id", "code").join(graph.select(F.col("u").alias("id"), least.alias("least")), "id")
-    found = members.join(known, "id").groupBy(F.pmod("part", F.lit(4 * bins))).applyInPandas(_in_groups(_compare_nearer, "least"), _GRAPH)
+    found = members.join(known, "id").groupBy(F.pmod("part", F.lit(4 * bins))).applyInPandas(_in_groups(_compare_nearer, "least", "fresh"), _GRAPH)
     return _merged(found.union(graph), bins)
 
 
-def _search(near: DataFrame, graph: DataFrame, nodes: DataFrame, bins: int) -> DataFrame:
-    """One greedy step of every query: look at the neighbours of its nearest."""
-    steps = near.select("u", F.explode(F.slice("v", 1, NEIGHBOURS)).alias("at"))
-    seen = steps.join(graph.select(F.col("u").alias("at"), F.slice("v", 1, NEIGHBOURS // 2).alias("next")), "at")
+def _both_ways(graph: DataFrame) -> DataFrame:
+    """Each node with its neighbours and the nearest of the nodes that have it as
+    a neighbour. Searches that can go both ways miss less."""
+    ties = graph.select("u", F.inline(F.arrays_zip("v", "s")))
+    nearest = Window.partitionBy("v").orderBy(F.desc("s"), "u")
+    back = ties.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= NEIGHBOURS)
+    return ties.select("u", "v").union(back.select("v", "u")).groupBy("u").agg(F.collect_set("v").alias("v"))
+
+
+def _search(near: DataFrame, before: DataFrame | None, links: DataFrame, nodes: DataFrame, bins: int) -> DataFrame:
+    """One greedy step of every query: look at the neighbours of its nearest, but
+    for those it looked at a step ago."""
+    steps = _ties(near, before, SEARCHED).where("fresh").select("u", F.col("v").alias("at"))
+    seen = steps.join(links.select(F.col("u").alias("at"), F.col("v").alias("next")), "at")
     pairs = seen.select("u", F.explode("next").alias("id")).distinct().join(nodes.select("id", "code"), "id")
     own = near.join(nodes.select(F.col("id").alias("u"), "code"), "u").select("u", F.col("u").alias("id"), "code")
 
@@ -156,21 +179,21 @@ def _search(near: DataFrame, graph: DataFrame, nodes: DataFrame, bins: int) -> D
         rows = rows.assign(own=rows["u"] == rows["id"]).sort_values(["u", "own"], ascending=[True, False], kind="stable")
         u, (vectors, lengths) = rows["u"].to_numpy(), _vectors(rows["code"])
         first = np.maximum.accumulate(np.where(rows["own"], np.arange(len(u)), 0))
-        return _best(u, rows["id"].to_numpy(), np.einsum("ij,ij->i", vectors, vectors[first]) * lengths, NEIGHBOURS)
+        return _best(u, rows["id"].to_numpy(), np.einsum("ij,ij->i", vectors, vectors[first]) * lengths, SEARCHED)
 
     scored = pairs.select("u", "id", "code").union(own).groupBy(F.pmod(F.xxhash64("u"), F.lit(4 * bins))).applyInPandas(score, _GRAPH)
-    return _merged(scored.union(near), bins)
+    return _merged(scored.union(near), bins, SEARCHED)
 
 
-def _settled(graph: DataFrame, improve: Callable[[DataFrame], DataFrame], scratch: Scratch, name: str) -> DataFrame:
+def _settled(graph: DataFrame, improve: Callable[[DataFrame, DataFrame | None], DataFrame], scratch: Scratch, name: str) -> DataFrame:
     """Improve neighbour lists until less than SETTLED of their nearer halves is new."""
-    nearer = F.slice("v", 1, NEIGHBOURS // 2)
+    nearer, before = F.slice("v", 1, NEIGHBOURS // 2), None
     for i in count(1):
-        better = scratch.table(improve(graph), f"{name}-{i}")
+        better = scratch.table(improve(graph, before), f"{name}-{i}")
         both = better.select("u", nearer.alias("new")).join(graph.select("u", nearer.alias("old")), "u", "left")
         fresh = F.size(F.array_except("new", F.coalesce("old", F.array().cast("array<long>"))))
         changed, total = both.agg(F.sum(fresh), F.sum(F.size("new"))).first()
-        graph = better
+        graph, before = better, graph
         if (changed or 0) <= SETTLED * (total or 0):
             return graph
 
@@ -187,8 +210,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
     Equal vectors share one node of the graph, so copies can't crowd out others.
     The graph joins every node with its NEIGHBOURS nearest known ones; it starts
-    from random cuts and improves by comparing neighbours of neighbours, until the
-    lists hardly change; so does the search. Rows travel as half-precision codes;
+    from random cuts and improves by comparing the neighbours (the JOINED nearest) of
+    each node, new ones with all, until the lists hardly change. A search follows the
+    graph both ways from the SEARCHED nearest nodes it has found. Rows travel as half-precision codes;
     only final candidates are scored exactly.
     """
     scratch = Scratch(vectors.sparkSession)
@@ -210,7 +234,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     n = nodes.count()
     bins = 1 + n // 4_000
     graph = scratch.table(_first_graph(nodes, n, dimensions, bins), "graph-0")
-    graph = _settled(graph, lambda g: _descend(g, nodes, bins), scratch, "graph")
+    graph = _settled(graph, lambda g, before: _descend(g, before, nodes, bins), scratch, "graph")
 
     members = copies.select("x", F.col("id").alias("member")).join(nodes.select("x", F.col("id").alias("node")), "x").select("node", "member")
     members = scratch.table(members, "members")
@@ -218,7 +242,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     first = members.withColumn("place", F.row_number().over(few)).where(F.col("place") <= k + 1).select(F.col("node").alias("v"), "member")
     asked = queries.select(F.col(id_column).cast("long").alias("member")).distinct().join(members, "member")
     near = graph.join(asked.select(F.col("node").alias("u")).distinct(), "u", "left_semi")
-    near = _settled(near, lambda found: _search(found, graph, nodes, bins), scratch, "near")
+    links = scratch.table(_both_ways(graph), "links")
+    near = _settled(near, lambda found, before: _search(found, before, links, nodes, bins), scratch, "near")
 
     starts = asked.select(F.col("node").alias("u")).distinct()
     found = near.select("u", F.explode("v").alias("v")).union(starts.select("u", F.col("u").alias("v")))
