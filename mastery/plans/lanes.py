@@ -46,8 +46,9 @@ from mastery.operators.stats import (
     math_rows, one_per_insight_key, question_text, resolve_headwords, spelling_rows,
     synonym_word_stats, word_groups_from_headwords)
 from mastery.operators.summaries import (
-    SUMMARY_VERSION, ModelFactory, lesson_prompts, request_replies, up_to_date)
+    SUMMARY_VERSION, ModelFactory, lesson_prompts, up_to_date)
 from mastery.operators.weak_words import lesson_rollups, rollups_from_states, weakest_words
+from mastery.plans.replies import answered
 from mastery.sources.marks import (
     MATH_JOB, SPELLING_JOB, SYNONYM_JOB, mark_literal, read_mark, with_marks)
 from mastery.sources.store import SnapshotStore
@@ -254,8 +255,7 @@ def merge_summarised(store: SnapshotStore, stamp: RunStamp, source: DataFrame,
     store.write(LESSON_TABLE, merged.drop("prompt"))
     due = F.col("prompt").isNotNull()
     asked = merged.where(due).select(*LESSON_INSIGHT_KEYS, "prompt").distinct()
-    replies = store.write("stage_lesson_replies", request_replies(
-        asked, model_factory, carry=(), keys=LESSON_INSIGHT_KEYS))
+    replies = store.write("stage_lesson_replies", answered(store, asked, model_factory))
     summaries = replies.select(*LESSON_INSIGHT_KEYS, stripped(F.col("reply")).alias("summary_text"))
     store.write(LESSON_TABLE, update_matched(
         merged, summaries.where("summary_text IS NOT NULL"), LESSON_INSIGHT_KEYS, {

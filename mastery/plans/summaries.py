@@ -1,7 +1,7 @@
 """The lesson-summary job: prompt each lesson, store the replies, apply them.
 
-Runs after the lesson table is merged. Every lesson rollup gets its prompt sent
-once to the caller's text model; the raw replies are committed as a snapshot
+Runs after the lesson table is merged. Every lesson rollup's prompt that has no
+stored reply is sent once to the caller's text model; the raw replies are committed as a snapshot
 before anything reads them, so a retried task can never make the applied text
 differ from the stored replies. Applying sets ``summary_text``, the
 summarised model version and the evaluation time on existing lesson rows
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from mastery.functions.text import stripped
 from mastery.operators.stats import (
-    LESSON_INSIGHT_KEYS, lesson_states_from_headwords, word_groups_from_headwords)
+    LESSON_GROUP_KEYS, LESSON_INSIGHT_KEYS, lesson_states_from_headwords, word_groups_from_headwords)
 from mastery.operators.summaries import (
-    ModelFactory, apply_summaries, lesson_prompts, request_replies, summaries_from_replies)
+    ModelFactory, apply_summaries, lesson_prompts, summaries_from_replies)
 from mastery.operators.weak_words import rollups_from_states, weakest_words
 from mastery.plans.lanes import LESSON_TABLE, RunStamp, small_words, vocabulary_headwords
+from mastery.plans.replies import answered
 from mastery.sources.store import SnapshotStore
 
 REPLIES_TABLE = "lesson_summary_replies"
@@ -57,5 +58,6 @@ def summarise_lessons(store: SnapshotStore, stamp: RunStamp,
     rollups = rollups_from_states(lesson_states_from_headwords(headwords),
                                   weakest_words(word_stats, words, small_words=small))
     prompts = lesson_prompts(rollups, carry=("last_attempt_at",))
-    replies = request_replies(prompts, model_factory, max_concurrent=max_concurrent)
+    asked = prompts.select(*LESSON_GROUP_KEYS, "last_attempt_at", "prompt")
+    replies = answered(store, asked, model_factory, max_concurrent=max_concurrent)
     return apply_replies(store, stamp, replies)
