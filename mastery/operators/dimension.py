@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # an executor running out of memory.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# How many of the most frequent keys a shuffled join splits, and into how many parts.
+SPLIT_KEYS = 64
+SPLIT_PARTS = 64
+
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True if ``df`` has at most ``max_rows`` rows.
@@ -28,3 +32,27 @@ def bounded_broadcast(df: DataFrame, fits: bool | None = None,
     if fits is None:
         fits = fits_broadcast(df, max_rows)
     return F.broadcast(df) if fits else df
+
+
+def dimension_join(rows: DataFrame, dimension: DataFrame, key: str, fits: bool | None = None,
+                   how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``dimension`` on the column ``key`` of both.
+
+    A dimension that passes (or passed) the size check is broadcast. A larger one is
+    joined with a shuffle, in which one key's rows would all meet in one task. So the
+    SPLIT_KEYS most frequent keys are split: their rows are dealt to SPLIT_PARTS parts
+    by the hash of their other columns, and the dimension's few rows for these keys are
+    repeated for every part. Any other key holds less than 1/SPLIT_KEYS of the rows.
+    """
+    if fits is None:
+        fits = fits_broadcast(dimension)
+    if fits:
+        return rows.join(F.broadcast(dimension), key, how)
+    hashed = F.xxhash64(key)
+    frequent = [r[0] for r in rows.groupBy(hashed.alias("hash")).count()
+                .orderBy(F.desc("count"), "hash").limit(SPLIT_KEYS).collect()]
+    split = hashed.isin(frequent)
+    part = F.pmod(F.xxhash64(*[c for c in rows.columns if c != key]), F.lit(SPLIT_PARTS))
+    parts = F.when(split, F.sequence(F.lit(0), F.lit(SPLIT_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return (rows.withColumn("_part", F.when(split, part.cast("int")).otherwise(0))
+            .join(dimension.withColumn("_part", F.explode(parts)), [key, "_part"], how).drop("_part"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from mastery.functions.measures import (
     STATE_COLUMNS, combined_state, measures_from_state, row_state)
-from mastery.operators.dimension import bounded_broadcast
+from mastery.operators.dimension import dimension_join
 from mastery.operators.merge import merge_key_names, with_merge_keys
 from mastery.sources.marks import after_mark
 
@@ -44,13 +44,6 @@ MATH_KEYS = ("user_id", "lesson_id", "question_id")
 ATTEMPT_VALUES = ("is_correct", "response_ms", "ts")
 
 
-def _where(df: DataFrame, *conds: Column | None) -> DataFrame:
-    for c in conds:
-        if c is not None:
-            df = df.where(c)
-    return df
-
-
 def vocabulary_attempts(attempts: DataFrame,
                         courses: tuple[int, ...] = VOCABULARY_COURSES) -> DataFrame:
     """Attempts of the vocabulary courses (pushed to the scan as an IN filter)."""
@@ -67,17 +60,18 @@ def resolve_headwords(attempts: DataFrame, words: DataFrame, *,
     lower-cased (no trimming or other normalisation). Unknown headwords drop
     out; a headword held by two word ids yields one row per id. The word
     dimension is broadcast when its size check passes, so the large attempt
-    log is never shuffled for the join. ``small_words`` passes on the result
+    log is not shuffled for the join; a larger one meets it in a shuffle that
+    splits frequent headwords. ``small_words`` passes on the result
     of an earlier size check of ``words``.
     """
-    a = _where(vocabulary_attempts(attempts, courses),
-               F.col("headword").isNotNull(), after_mark("ts", since))
+    a = (after_mark(vocabulary_attempts(attempts, courses), since)
+         .where(F.col("headword").isNotNull())
+         .select("user_id", "course_id", "lesson_id", "headword", *ATTEMPT_VALUES,
+                 F.lower("headword").alias("_match")))
     w = (words.where(F.col("headword").isNotNull())
          .select("word_id", F.lower("headword").alias("_match")))
-    joined = a.join(bounded_broadcast(w, small_words),
-                    F.lower(a["headword"]) == F.col("_match"), "inner")
-    return joined.select("user_id", "course_id", "lesson_id", "headword", "word_id",
-                         *ATTEMPT_VALUES)
+    return dimension_join(a, w, "_match", small_words).select("user_id", "course_id", "lesson_id", "headword", "word_id",
+        *ATTEMPT_VALUES)
 
 
 def state_rows(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -105,19 +99,19 @@ def lesson_attempts(attempts: DataFrame, *,
                     courses: tuple[int, ...] = VOCABULARY_COURSES,
                     since: int | None = None) -> DataFrame:
     """Vocabulary attempts that belong to a lesson; the headword plays no part."""
-    return _where(vocabulary_attempts(attempts, courses),
-                  F.col("lesson_id").isNotNull(), after_mark("ts", since))
+    return after_mark(vocabulary_attempts(attempts, courses), since).where(
+        F.col("lesson_id").isNotNull())
 
 
 def spelling_rows(spelling_attempts: DataFrame, since: int | None = None) -> DataFrame:
     """Spelling attempts with the logged word exposed as ``headword``."""
-    return _where(spelling_attempts, after_mark("ts", since)).select(
+    return after_mark(spelling_attempts, since).select(
         "user_id", "lesson_id", F.col("word").alias("headword"), *ATTEMPT_VALUES)
 
 
 def math_rows(math_attempts: DataFrame, since: int | None = None) -> DataFrame:
     """Math attempts; the question id stays numeric until output."""
-    return _where(math_attempts, after_mark("ts", since)).select(
+    return after_mark(math_attempts, since).select(
         "user_id", "lesson_id", "question_id", *ATTEMPT_VALUES)
 
 
@@ -188,9 +182,8 @@ def word_groups_from_headwords(states: DataFrame, words: DataFrame,
                                small_words: bool | None = None) -> DataFrame:
     """Word measures per (user_id, course_id, lesson_id, word_id) from headword states."""
     w = (words.where(F.col("headword").isNotNull())
-         .select("word_id", F.lower("headword").alias("_match")))
-    joined = states.join(bounded_broadcast(w, small_words),
-                         F.col("headword_key") == F.col("_match"), "inner")
+         .select("word_id", F.lower("headword").alias("headword_key")))
+    joined = dimension_join(states, w, "headword_key", small_words)
     return finish(combine(joined.select(*WORD_GROUP_KEYS, *STATE_COLUMNS), WORD_GROUP_KEYS),
                   WORD_GROUP_KEYS)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mastery.functions.measures import STATE_COLUMNS, combined_state
-from mastery.operators.dimension import bounded_broadcast
+from mastery.operators.dimension import dimension_join
 from mastery.operators.stats import LESSON_GROUP_KEYS, combine, finish, lesson_attempts, state_rows
 
 # Length of a lesson's weak-word list.
@@ -53,9 +53,8 @@ def weakest_words(word_stats: DataFrame, words: DataFrame,
               .select(*LESSON_GROUP_KEYS, "word_id", "accuracy_rate", "attempts_incorrect")
               .withColumn("rank", F.row_number().over(w))
               .where(F.col("rank") <= k))
-    names = bounded_broadcast(
-        words.select("word_id", F.col("headword").alias("word_headword")), small_words)
-    return (ranked.join(names, "word_id", "left")
+    names = words.select("word_id", F.col("headword").alias("word_headword"))
+    return (dimension_join(ranked, names, "word_id", small_words, "left")
             .select(*LESSON_GROUP_KEYS, "rank", "word_id", "word_headword"))
 
 

@@ -16,6 +16,7 @@ to the functions of :mod:`mastery.plans.lanes` and :mod:`mastery.plans.refresh`.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ from mastery.plans.lanes import (
     vocabulary_headwords)
 from mastery.plans.publish import app_table, publish_rows, publish_run
 from mastery.plans.refresh import refresh_cumulative
+from mastery.sources.daily import append_by_day
 from mastery.sources.marks import MATH_JOB, SPELLING_JOB, SYNONYM_JOB, read_mark
 from mastery.sources.store import SnapshotStore, session_store_root
-from mastery.sources.tables import read_table
+from mastery.sources.tables import read_table, table_path
 
 REPORT_STAMP = RunStamp(as_of=datetime(2026, 1, 1, tzinfo=timezone.utc),
                         model_version="phase1-v1", job_run_id="run-1")
@@ -392,6 +394,32 @@ def refresh_cumulative_math_questions(spark: SparkSession, base: str) -> DataFra
     return _cumulative(spark, base, MATH)
 
 
+def refresh_daily_logs(spark: SparkSession, base: str) -> DataFrame:
+    """File the three attempt logs by day, then refresh each lane twice: the history its
+    mark covers, and the later days. One report row per lane for the second run, with
+    that run's attempts and the learners, lessons and groups of both."""
+    logs = session_store_root(spark, "daily_logs")
+    store = new_store(spark, base, "refresh_daily_logs")
+    reports = []
+    for lane in (SYNONYM, SPELLING, MATH):
+        path = table_path(logs, lane.attempts_table)
+        append_by_day(_t(spark, base, lane.attempts_table), path)
+        for _ in range(2):
+            report = refresh_cumulative(store, lane, REPORT_STAMP, log=_t(spark, logs, lane.attempts_table))
+        reports.append(report)
+    return reports_frame(store, reports)
+
+
+def monthly_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per lane and month, about how many learners practised, in how many lessons and
+    groups; merged from daily sketches, so learners of several days count once."""
+    words = _t(spark, base, "words")
+    days = [counts.daily_sketches(lane.rows(_t(spark, base, lane.attempts_table), words), lane.group_keys)
+            .withColumn("lane", F.lit(lane.name)) for lane in (SYNONYM, SPELLING, MATH)]
+    return counts.estimated(reduce(DataFrame.unionByName, days), "lane",
+                            F.trunc("day", "month").alias("month"))
+
+
 def learner_overview(spark: SparkSession, base: str) -> DataFrame:
     """Per learner and subject: attempts, accuracy, mean time, newest attempt, lessons."""
     return overview.learner_overview(_t(spark, base, "attempts"),

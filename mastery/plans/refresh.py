@@ -22,9 +22,7 @@ covers: attempts at or before the mark, and attempts with no time. With no
 mark there is no covered history, so it folds nothing and the next run reads
 everything. Later runs read only attempts strictly after the mark.
 
-The same step serves Structured Streaming: :mod:`mastery.streaming.insights`
-calls :func:`fold` once per micro-batch with the batch as the delta and the
-batch id as the state's version, which makes a replayed batch a no-op.
+Where attempts arrive late, use :mod:`mastery.streaming.deliveries` instead.
 """
 
 from __future__ import annotations
@@ -33,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastery.functions.measures import STATE_COLUMNS
+from mastery.operators.counts import daily_sketches, estimated
 from mastery.operators.merge import source_col, update_matched, upsert
 from mastery.operators.stats import (
     HEADWORD_KEYS, LESSON_INSIGHT_KEYS, combine, lesson_states_from_headwords,
@@ -40,7 +39,7 @@ from mastery.operators.stats import (
 from mastery.operators.weak_words import rollups_from_states, weakest_words
 from mastery.plans.lanes import (
     LESSON_TABLE, MARKS_TABLE, Lane, LaneReport, RunStamp, advance_mark, small_words)
-from mastery.sources.marks import mark_literal, read_mark
+from mastery.sources.marks import after_mark, mark_literal, read_mark
 from mastery.sources.store import SnapshotStore
 
 
@@ -173,19 +172,39 @@ def covered_history(ts: Column, mark: int | None) -> Column:
     return ts.isNull() | (ts <= mark_literal(mark))
 
 
+def coverage_table(lane: Lane) -> str:
+    return f"coverage_{lane.name}"
+
+
+def record_coverage(store: SnapshotStore, lane: Lane, attempts: DataFrame) -> dict:
+    """Add sketches of ``attempts`` to the lane's, and return how many learners, lessons
+    and groups all runs covered together, within about 2%.
+
+    Every run adds a small snapshot of its own. Attempts that a repeated run sketches
+    again change nothing. Vocabulary attempts count if their word was known at the time.
+    """
+    words, small = (store.read("words"), small_words(store)) if lane.name == "synonym" else (None, None)
+    rows = lane.rows(attempts, words, small_words=small)
+    store.write(coverage_table(lane), daily_sketches(rows, lane.group_keys))
+    return estimated(store.read_since(coverage_table(lane), 0)).first().asDict()
+
+
 def refresh_cumulative(store: SnapshotStore, lane: Lane, stamp: RunStamp, *,
-                       lessons: bool = False) -> LaneReport:
+                       lessons: bool = False, log: DataFrame | None = None) -> LaneReport:
     """One incremental run: fold new attempts into the state, publish, advance the mark.
 
+    ``log`` is the attempt log if it isn't a table of the store, such as one kept by day.
+
     What the state has counted decides where a run begins, not the mark, which
     moves last: a run that stopped anywhere is repaired by the next one. Attempts
     dated after the run's own time (a client's clock error) are published but
     stay out of the state, so they can't hide the attempts in between; every run
-    reads them again. Attempts that arrive late, dated at or before the newest
+    reads them again. The report's attempts are those of this run; its learners,
+    lessons and groups are estimates over all runs. Attempts that arrive late, dated at or before the newest
     counted one or without a time, are not counted; the stream counts them.
     """
     mark = read_mark(store.read(MARKS_TABLE), lane.job)
-    attempts, ts = store.read(lane.attempts_table), F.col("ts")
+    attempts, ts = store.read(lane.attempts_table) if log is None else log, F.col("ts")
     since = mark
     if store.latest_version(state_table(lane)) is None:
         delta = attempts.where(covered_history(ts, mark))
@@ -194,12 +213,13 @@ def refresh_cumulative(store: SnapshotStore, lane: Lane, stamp: RunStamp, *,
             F.max(F.unix_micros("last_attempt_at")).alias("newest"), F.count(F.lit(1)).alias("groups")).first()
         since = mark if held.newest is None else held.newest
         if since is not None:
-            delta = attempts.where(ts > mark_literal(since))
+            delta = after_mark(attempts, since)
         else:
             delta = attempts.where(ts.isNotNull()) if held.groups else attempts
+    covered = record_coverage(store, lane, delta)
     ahead = F.coalesce(ts > stamp.as_of_col(), F.lit(False))
     counts = fold(store, lane, stamp, delta.where(~ahead), lessons=lessons, ahead=delta.where(ahead))
     marks = [m for m in (mark, since, counts["newest"]) if m is not None]
     advance_mark(store, lane.job, max(marks) if marks else None)
     return LaneReport(lane.name, "SUCCESS", attempts=counts["rows"],
-                      mark=max(marks) if marks else None)
+                      mark=max(marks) if marks else None, **covered)

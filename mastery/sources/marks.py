@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastery.sources.daily import DAY, utc_day
+
 SYNONYM_JOB = "synonym_ai_phase1"
 SPELLING_JOB = "spelling_ai_phase1"
 MATH_JOB = "math_ai_phase1"
@@ -32,14 +34,18 @@ def mark_literal(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def after_mark(ts: Column | str, since: int | None) -> Column | None:
-    """Rows strictly newer than the mark; None (no bound) when there is no mark.
+def after_mark(attempts: DataFrame, since: int | None) -> DataFrame:
+    """Attempts strictly newer than the mark; all of them when there is no mark.
 
-    The bound is a literal, so it reaches the Parquet scan as a pushed filter.
+    The bound is a literal, so it reaches the Parquet scan as a pushed filter. Of a
+    log kept by day (:mod:`mastery.sources.daily`), only the folders of the mark's
+    day and later ones are read.
     """
     if since is None:
-        return None
-    return F.col(ts) > mark_literal(since) if isinstance(ts, str) else ts > mark_literal(since)
+        return attempts
+    if DAY in attempts.columns:
+        attempts = attempts.where(F.col(DAY) >= utc_day(mark_literal(since)))
+    return attempts.where(F.col("ts") > mark_literal(since))
 
 
 def with_marks(marks: DataFrame, new_marks: dict[str, int | None]) -> DataFrame:
