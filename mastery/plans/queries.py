@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastery.operators import audits, counts, overview, progress
+from mastery.operators import audits, counts, forgetting, overview, progress, sessions
 from mastery.operators.stats import (
     LESSON_INSIGHT_KEYS, MATH_KEYS, SPELLING_KEYS, WORD_GROUP_KEYS, WORD_INSIGHT_KEYS,
     LESSON_GROUP_KEYS, one_per_insight_key)
@@ -434,10 +434,29 @@ def progress_history(spark: SparkSession, base: str) -> DataFrame:
                                      _t(spark, base, "math_attempts"))
 
 
-def item_difficulty(spark: SparkSession, base: str) -> DataFrame:
-    """How likely a typical learner is to get each word and question right."""
-    return difficulty.item_difficulty(new_store(spark, base, "item_difficulty"), {
+def _answers(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Each lane's attempts, with the word or question they answer as ``item``."""
+    return {
         "synonym": resolve_headwords(spark, base).withColumnRenamed("word_id", "item"),
         "spelling": _t(spark, base, "spelling_attempts").withColumnRenamed("word", "item"),
         "math": _t(spark, base, "math_attempts").withColumnRenamed("question_id", "item"),
+    }
+
+
+def item_difficulty(spark: SparkSession, base: str) -> DataFrame:
+    """How likely a typical learner is to get each word and question right."""
+    return difficulty.item_difficulty(new_store(spark, base, "item_difficulty"), _answers(spark, base))
+
+
+def forgetting_curve(spark: SparkSession, base: str) -> DataFrame:
+    """How often learners still know a word or question after a break of so many days."""
+    return forgetting.forgetting_curve(_answers(spark, base))
+
+
+def practice_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """When, how long and in which subjects each learner practises."""
+    return sessions.practice_sessions({
+        "synonym": st.vocabulary_attempts(_t(spark, base, "attempts")),
+        "spelling": _t(spark, base, "spelling_attempts"),
+        "math": _t(spark, base, "math_attempts"),
     })
