@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,21 +11,6 @@ from pyspark.sql import functions as F
 BREAK_MINUTES = 30
 
 
-def _without_breaks(parts: DataFrame, by: tuple[str, ...], minutes: int) -> DataFrame:
-    """Join the parts of each ``by`` that follow each other within ``minutes``.
-    Parts don't overlap, other than by rows of the same time."""
-    in_order = Window.partitionBy(*by).orderBy("started_at", "ended_at")
-    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
-    begins = F.when(pause > minutes * 60_000_000, 1).otherwise(0)
-    return (parts.withColumn("_begins", begins)
-            .withColumn("_session", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*by, "_session")
-            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
-                 F.sum("attempts").alias("attempts"), F.sum("right").alias("right"),
-                 F.bit_or("subjects").alias("subjects"))
-            .drop("_session"))
-
-
 def practice_sessions(attempts: Mapping[str, DataFrame], minutes: int = BREAK_MINUTES) -> DataFrame:
     """One row per session, from the attempts of each subject.
 
@@ -32,20 +18,36 @@ def practice_sessions(attempts: Mapping[str, DataFrame], minutes: int = BREAK_MI
     any subject. Attempts without a learner or time are left out, repeated ones count
     each time, and an answer with no correctness flag isn't right.
 
-    Each hour of a learner is put together first, so a shared account's attempts spread
-    over many tasks; what is left to join is a few parts an hour at most.
+    Attempts within one stretch of ``minutes`` by the clock can't be further apart, so each
+    stretch of a learner is added up first, without sorting the attempts. What is left to
+    put in order is one row a stretch, however many attempts a shared account makes. A
+    session is then the difference of running totals between two breaks, which needs no
+    table of all sessions in memory.
     """
-    names = sorted(attempts)
-    rows = None
-    for bit, name in enumerate(names):
-        some = attempts[name].where("user_id IS NOT NULL AND ts IS NOT NULL").select(
-            "user_id", F.expr("floor(unix_seconds(ts) / 3600)").alias("hour"),
-            F.col("ts").alias("started_at"), F.col("ts").alias("ended_at"), F.lit(1).alias("attempts"),
-            F.when(F.col("is_correct"), 1).otherwise(0).alias("right"), F.lit(1 << bit).alias("subjects"))
-        rows = some if rows is None else rows.unionByName(some)
-    parts = _without_breaks(rows, ("user_id", "hour"), minutes).drop("hour")
-    sessions = _without_breaks(parts, ("user_id",), minutes)
-    practised = [F.when(F.col("subjects").bitwiseAND(1 << bit) != 0, F.lit(name)) for bit, name in enumerate(names)]
-    return sessions.select("user_id", "started_at", "ended_at", "attempts",
-                           (F.col("right") / F.col("attempts")).alias("accuracy_rate"),
+    names, pause = sorted(attempts), minutes * 60_000_000
+    micros = F.unix_micros("ts")
+    rows = reduce(DataFrame.unionByName, [
+        attempts[name].where("user_id IS NOT NULL AND ts IS NOT NULL").select(
+            "user_id", "ts", (micros - F.pmod(micros, F.lit(pause))).alias("stretch"), "is_correct",
+            F.lit(i).alias("subject"))
+        for i, name in enumerate(names)])
+    counts = {f"_n{i}": F.count_if(F.col("subject") == i) for i in range(len(names))}
+    stretches = rows.groupBy("user_id", "stretch").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+        F.count_if("is_correct").alias("right"), *[n.alias(c) for c, n in counts.items()])
+
+    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = F.col("next").isNull() | (F.unix_micros("next") - F.unix_micros("ended_at") > pause)
+    last = stretches.select(
+        "user_id", "ended_at", F.lead("started_at").over(in_order).alias("next"),
+        F.first("started_at").over(so_far).alias("first"), "started_at",
+        *[F.sum(c).over(so_far).alias(c) for c in ("right", *counts)]).where(ends)
+    sessions = last.select(
+        "user_id", F.coalesce(F.lag("next").over(in_order), "first").alias("started_at"), "ended_at",
+        *[(F.col(c) - F.lag(c, 1, 0).over(in_order)).alias(c) for c in ("right", *counts)])
+    total = reduce(lambda a, b: a + b, [F.col(c) for c in counts])
+    practised = [F.when(F.col(c) > 0, F.lit(name)) for c, name in zip(counts, names)]
+    return sessions.select("user_id", "started_at", "ended_at", total.alias("attempts"),
+                           (F.col("right") / total).alias("accuracy_rate"),
                            F.array_compact(F.array(*practised)).alias("subjects"))

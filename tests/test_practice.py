@@ -71,3 +71,10 @@ def test_forgetting_curve(spark, base):
         last = key
     assert {r[:2]: r[2:] for r in spark_rows(q.forgetting_curve(spark, base))} == {
         key: (len(p), len({u for u, _ in p}), pytest.approx(sum(r for _, r in p) / len(p))) for key, p in pairs.items()}
+
+
+def test_attempts_are_added_up_before_any_are_sorted(spark):
+    from mastery.operators.sessions import practice_sessions
+    rows = spark.createDataFrame([], "user_id long, ts timestamp, is_correct boolean")
+    plan = practice_sessions({"math": rows})._jdf.queryExecution().analyzed().toString()
+    assert plan.rindex("Window") < plan.rindex("Aggregate")  # the tree's leaves come last
