@@ -15,7 +15,11 @@ round also takes out their common mean, which would otherwise shrink slowly.
 
 The error is at most the steepest slope left: slopes and values are tied by a
 matrix whose inverse has rows that are positive and add up to one. The fit ends
-when no slope exceeds :data:`TOLERANCE`, on data of any size.
+when no slope exceeds :data:`TOLERANCE`, on data of any size. For learners that is
+the slope a step leaves: by the same bound on the curvature, at most
+``slope² / (|slope| + curvature)``.
+
+Learners start from the log-odds of their answers, which saves the first rounds.
 """
 
 from __future__ import annotations
@@ -61,6 +65,7 @@ def _stepped(pairs: DataFrame, values: dict[str, DataFrame], side: str) -> DataF
                  F.sum(over if side == _LEARNER else -over).alias("over"),
                  F.sum(F.col("n") * chance * (1 - chance)).alias("bend"))
             .select("lane", side, "value", slope.alias("slope"),
+                    (slope * slope / (F.abs(slope) + 1 + F.col("bend"))).alias("slope_left"),
                     (F.col("value") - step).alias("next")))
 
 
@@ -78,22 +83,26 @@ def item_difficulty(store: SnapshotStore, answers: dict[str, DataFrame],
     """Per lane and item: answers, learners, and the chance of a learner of ability 0.
 
     Every step is written to ``store``, so a lost executor costs one step, and
-    Spark knows the size of the values when it chooses how to join them.
+    Spark knows the size of the values when it chooses how to join them. The answer
+    counts are dealt to tasks by learner once and kept, so that rounds move only values.
     """
     pairs = store.write("answer_counts", answer_counts(answers))
-    values = {side: store.write(f"{side}_values", pairs.select("lane", side).distinct()
-                                .withColumn("value", F.lit(0.0))) for side in (_LEARNER, _ITEM)}
+    log_odds = F.log((F.sum("right") + 1) / (F.sum("n") - F.sum("right") + 1))
+    values = {side: store.write(f"{side}_values", pairs.groupBy("lane", side).agg(start.alias("value")))
+              for side, start in ((_LEARNER, log_odds), (_ITEM, F.lit(0.0)))}
+    tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = pairs.repartition(tasks, "lane", _LEARNER).sortWithinPartitions("lane", _LEARNER).persist()
     while True:
         slopes = []
-        for side in (_LEARNER, _ITEM):
-            stepped = store.write(f"{side}_values", _stepped(pairs, values, side))
-            slopes.append(stepped.select("slope"))
+        for side, slope in ((_LEARNER, "slope_left"), (_ITEM, "slope")):
+            stepped = store.write(f"{side}_values", _stepped(kept, values, side))
+            slopes.append(stepped.select(F.abs(slope).alias("slope")))
             values[side] = stepped.select("lane", side, F.col("next").alias("value"))
-        # A step only flattens its own slopes, so the learners' still bound them here.
-        steepest = slopes[0].union(slopes[1]).agg(F.max(F.abs("slope"))).first()[0]
+        steepest = slopes[0].union(slopes[1]).agg(F.max("slope")).first()[0]
         if steepest is None or steepest <= tolerance:
             break
         values = _centred(values)
+    kept.unpersist()
     met = pairs.groupBy("lane", _ITEM).agg(
         F.sum("n").alias("attempts"), F.count(F.lit(1)).alias("learners"))
     return met.join(stepped.select("lane", _ITEM, "value"), ["lane", _ITEM]).select(

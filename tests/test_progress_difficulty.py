@@ -69,6 +69,19 @@ def test_one_sided_and_separate_groups(spark):
     assert item_difficulty(store(spark), {"math": rows.limit(0)}).count() == 0
 
 
+def test_a_very_active_learner_takes_few_rounds(spark):
+    # Made-up answers: a shared account gives 3,000 to every item, other learners one.
+    answers = [(u, f"item {i}", 3000 if u == 0 else 1, 2900 if u == 0 else int((u * 70 + i * 7) % 3 > 0))
+               for u in range(200) for i in range(10)]
+    rows = spark.createDataFrame(answers, "user_id long, item string, n int, right int").selectExpr(
+        "user_id", "item", "right", "explode(sequence(1, n)) AS k").selectExpr("user_id", "item", "k <= right AS is_correct")
+    rounds = store(spark)
+    got = {r.item: r.typical_accuracy for r in item_difficulty(rounds, {"math": rows}).collect()}
+    want = solved([(u, i, k < right) for u, i, n, right in answers for k in range(n)])
+    assert got == pytest.approx(want, rel=0.01)
+    assert len(rounds.versions("learner_values")) <= 8
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_matches_the_direct_solution(spark, folder):
     base = data_dir(folder)
