@@ -23,6 +23,8 @@ MODEL_REPLIES = "model_replies"
 OPEN_PROMPTS = "stage_open_prompts"
 PARALLEL_REQUESTS = 16
 WAVE = 10_000
+# Most waves of a run: every wave has fixed costs, so many prompts make waves larger, not more.
+MOST_WAVES = 32
 
 
 def stored_replies(store: SnapshotStore) -> DataFrame | None:
@@ -39,7 +41,7 @@ def answered(store: SnapshotStore, prompts: DataFrame, model_factory: ModelFacto
 
     Only prompts without a stored reply are sent, each once, at most
     ``max_concurrent`` (default PARALLEL_REQUESTS) at a time and about ``wave``
-    between two commits. ``reply`` is NULL where the model gave none. A task that
+    between two commits, or 1/MOST_WAVES of them if that is more. ``reply`` is NULL where the model gave none. A task that
     Spark repeats within a wave does ask again.
     """
     told = F.sha2(F.concat_ws("\n", F.lit(SUMMARY_VERSION), F.lit(SYSTEM_MESSAGE), "prompt"), 256)
@@ -49,7 +51,7 @@ def answered(store: SnapshotStore, prompts: DataFrame, model_factory: ModelFacto
     if stored is not None:
         distinct = distinct.join(stored, "prompt_hash", "left_anti")
     unanswered = store.write(OPEN_PROMPTS, distinct)
-    waves = ceil(unanswered.count() / wave) if model_factory is not None else 0
+    waves = min(ceil(unanswered.count() / wave), MOST_WAVES) if model_factory is not None else 0
     for i in range(waves):
         now = unanswered.where(F.pmod(F.xxhash64("prompt_hash"), F.lit(waves)) == i)
         replies = request_replies(now, model_factory, carry=(), keys=("prompt_hash",),

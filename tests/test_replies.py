@@ -61,6 +61,14 @@ def test_a_rerun_after_a_stop_asks_only_open_prompts(spark, tmp_path, monkeypatc
     assert {p for p, n in (noted(tmp_path) - after).items() if p != "client"} == {"prompt 3", "prompt 4"}
 
 
+def test_many_prompts_make_larger_waves_not_more(spark, tmp_path):
+    store = seeded_store(spark, {})
+    prompts = spark.createDataFrame([(i, f"prompt {i}") for i in range(5, 65)], "user_id long, prompt string")
+    replies = answered(store, prompts, logging_model(str(tmp_path)), max_concurrent=1, wave=1).collect()
+    assert all(r.reply == f"reply to prompt {r.user_id}" for r in replies) and len(replies) == 60
+    assert len(store.versions(MODEL_REPLIES)) <= 32
+
+
 def test_without_a_model_no_lesson_has_a_reply(spark):
     prompts = spark.createDataFrame([(1, "a"), (2, "b")], "user_id long, prompt string")
     found = answered(seeded_store(spark, {}), prompts, None)
