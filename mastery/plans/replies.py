@@ -50,10 +50,13 @@ def answered(store: SnapshotStore, prompts: DataFrame, model_factory: ModelFacto
     stored = stored_replies(store)
     if stored is not None:
         distinct = distinct.join(stored, "prompt_hash", "left_anti")
-    unanswered = store.write(OPEN_PROMPTS, distinct)
+    # Sorted by part, so that a wave reads little more than its own prompts.
+    part = F.pmod(F.xxhash64("prompt_hash"), F.lit(MOST_WAVES)).alias("part")
+    unanswered = store.write(OPEN_PROMPTS, distinct.select("*", part).sortWithinPartitions("part"))
     waves = min(ceil(unanswered.count() / wave), MOST_WAVES) if model_factory is not None else 0
     for i in range(waves):
-        now = unanswered.where(F.pmod(F.xxhash64("prompt_hash"), F.lit(waves)) == i)
+        first, end = (MOST_WAVES * n // waves for n in (i, i + 1))
+        now = unanswered.where((F.col("part") >= first) & (F.col("part") < end))
         replies = request_replies(now, model_factory, carry=(), keys=("prompt_hash",),
                                   max_concurrent=max_concurrent or PARALLEL_REQUESTS)
         store.commit(MODEL_REPLIES, replies.where(has_text(F.col("reply"))))

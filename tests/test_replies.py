@@ -7,8 +7,9 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from mastery.plans.replies import MODEL_REPLIES, answered
+from mastery.plans.replies import MODEL_REPLIES, OPEN_PROMPTS, answered
 from tests.fixtures import seeded_store
 
 
@@ -67,6 +68,8 @@ def test_many_prompts_make_larger_waves_not_more(spark, tmp_path):
     replies = answered(store, prompts, logging_model(str(tmp_path)), max_concurrent=1, wave=1).collect()
     assert all(r.reply == f"reply to prompt {r.user_id}" for r in replies) and len(replies) == 60
     assert len(store.versions(MODEL_REPLIES)) <= 32
+    files = store.read_since(OPEN_PROMPTS, 0).groupBy(F.input_file_name()).agg(F.collect_list("part").alias("parts"))
+    assert all(r.parts == sorted(r.parts) for r in files.collect())  # so a wave can skip the others' prompts
 
 
 def test_without_a_model_no_lesson_has_a_reply(spark):
