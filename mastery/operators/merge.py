@@ -60,6 +60,12 @@ def with_merge_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumns(cols)
 
 
+def key_values(keys: Sequence[str]) -> dict[str, Column]:
+    """Each key's value, NULL included, from its NULL-free columns."""
+    names = merge_key_names(keys)
+    return {k: F.when(~F.col(names[2 * i + 1]), F.col(names[2 * i])).alias(k) for i, k in enumerate(keys)}
+
+
 def null_safe_on(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b,
                   [F.col(k).eqNullSafe(F.col(source_col(k))) for k in keys])
@@ -82,8 +88,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     """
     stamp = dict(stamp or {})
     cols = target.columns
-    t = with_merge_keys(target, keys).withColumn(_T, F.lit(True))
-    src = with_merge_keys(source, keys)
+    # The keys cross the shuffle in their NULL-free form only.
+    t = with_merge_keys(target, keys).drop(*keys).withColumn(_T, F.lit(True))
+    src = with_merge_keys(source, keys).drop(*keys)
     s = src.select(*[F.col(c).alias(source_col(c)) for c in src.columns],
                    F.lit(True).alias(_S))
     on = reduce(lambda a, b: a & b,
@@ -94,10 +101,12 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     if unless is not None:
         matched_or_new &= ~(stored & F.coalesce(unless, F.lit(False)))
     keeps = stored if settled is None else stored & F.coalesce(source_col(settled), F.lit(True))
+    names = merge_key_names(keys)
     out = []
     for c in cols:
         if c in keys:
-            v = F.when(stored, F.col(c)).otherwise(F.col(source_col(c)))
+            value, null = (F.coalesce(n, source_col(n)) for n in names[2 * keys.index(c):][:2])
+            v = F.when(~null, value)
         elif c in stamp:
             v = F.when(matched_or_new, stamp[c]).otherwise(F.col(c))
         elif c in preserve:
@@ -114,8 +123,9 @@ def with_membership(df: DataFrame, keys_of: DataFrame, keys: Sequence[str], name
     """``df`` plus a boolean ``name``: whether ``keys_of`` has the row's key, NULL equal to NULL."""
     names = merge_key_names(keys)
     found = with_merge_keys(keys_of.select(*keys), keys).select(*names).distinct()
-    return (with_merge_keys(df, keys).join(found.withColumn(name, F.lit(True)), names, "left")
-            .select(*df.columns, F.coalesce(name, F.lit(False)).alias(name)))
+    values = key_values(keys)
+    return (with_merge_keys(df, keys).drop(*keys).join(found.withColumn(name, F.lit(True)), names, "left")
+            .select(*[values.get(c, F.col(c)) for c in df.columns], F.coalesce(name, F.lit(False)).alias(name)))
 
 
 def replace_keys(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -149,7 +149,7 @@ class SnapshotStore:
         return path, True
 
     def _save(self, df: DataFrame, path: str) -> None:
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         self._written.add(path)
 
     def rewrite(self, table: str, df: DataFrame, version: int | None = None) -> DataFrame:
