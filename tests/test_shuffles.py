@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from mastery.operators.merge import upsert
-from mastery.plans.lanes import SPELLING
+from mastery.operators.stats import headword_states, word_groups_from_headwords
+from mastery.plans.lanes import SPELLING, SYNONYM, RunStamp
 from mastery.sources.schemas import TABLES
 
+STAMP = RunStamp(as_of=datetime(2026, 1, 1))
+
 
 @pytest.fixture
 def no_broadcast(spark):
@@ -30,6 +35,13 @@ def table(spark, tmp_path, name):
     return stored(spark, tmp_path, name, spark.createDataFrame([], TABLES[name]))
 
 
+def test_vocabulary_states_are_shuffled_once_on_their_way_into_the_table(spark, tmp_path, no_broadcast):
+    states = stored(spark, tmp_path, "states", headword_states(table(spark, tmp_path, "attempts")))
+    groups = word_groups_from_headwords(states, table(spark, tmp_path, "words"), True, for_merge=True)
+    merged = SYNONYM.merge(table(spark, tmp_path, SYNONYM.insight_table), SYNONYM.source(groups), STAMP)
+    assert shuffles(merged) == 2  # the states and the table
+
+
 def test_keys_cross_the_shuffle_of_a_merge_once(spark, tmp_path, no_broadcast):
     target = table(spark, tmp_path, SPELLING.insight_table)
     plan = upsert(target, target, SPELLING.insight_keys)._jdf.queryExecution().executedPlan().toString()
