@@ -38,11 +38,12 @@ from pyspark.sql import functions as F
 
 from mastery.operators.dimension import BROADCAST_MAX_ROWS
 from mastery.functions.text import stripped
-from mastery.operators.merge import source_col, stamp_columns, update_matched, upsert
+from mastery.operators.merge import (
+    merge_key_names, source_col, stamp_columns, update_matched, upsert, with_merge_keys)
 from mastery.operators.recent import LEGACY_GROUP_LIMIT, most_recent
 from mastery.operators.stats import (
     LESSON_GROUP_KEYS, LESSON_INSIGHT_KEYS, MATH_KEYS, SPELLING_KEYS, WORD_GROUP_KEYS,
-    WORD_INSIGHT_KEYS, finish, group_state, headword_states, lesson_states_from_headwords,
+    WORD_INSIGHT_KEYS, combine, finish, group_state, headword_states, lesson_states_from_headwords,
     math_rows, one_per_insight_key, question_text, resolve_headwords, spelling_rows,
     synonym_word_stats, word_groups_from_headwords)
 from mastery.operators.summaries import (
@@ -111,6 +112,14 @@ class Lane:
         out = finish(state, self.group_keys)
         return question_text(out) if self.numeric_item else out
 
+    def stats_to_merge(self, state: DataFrame) -> DataFrame:
+        """Measures of states that may hold several rows of a group, for lanes whose
+        groups are their insight keys. The rows are dealt out as the merge needs them."""
+        names = merge_key_names(self.insight_keys)
+        rows = with_merge_keys(question_text(state) if self.numeric_item else state, self.insight_keys)
+        keys = (*self.group_keys, *names)
+        return finish(combine(rows.repartition(*names), keys), keys)
+
     def source(self, stats: DataFrame) -> DataFrame:
         """At most one group per insight key, ready to merge."""
         if self.group_keys == self.insight_keys:

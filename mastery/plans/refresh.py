@@ -138,11 +138,11 @@ def fold(store: SnapshotStore, lane: Lane, stamp: RunStamp, attempts: DataFrame,
     counts = rows.agg(*_delta_counts(rows, prev)).first().asDict()
     state = _fold_state(store, state_table(lane), rows, keys, version)
     if ahead is not None:
-        state = combine(state.unionByName(state_rows(counted(ahead), keys)), keys)
+        state = state.unionByName(state_rows(counted(ahead), keys))
     if lane.name == "synonym":
-        word_stats = word_groups_from_headwords(state, words, small)
+        word_stats = word_groups_from_headwords(state, words, small, for_merge=True)
     else:
-        word_stats = lane.stats(state)
+        word_stats = lane.stats_to_merge(state)
     store.write(lane.insight_table,
                 lane.merge(_base(store, lane.insight_table), lane.source(word_stats), stamp))
     if lessons and lane.name == "synonym":

@@ -7,8 +7,8 @@ from datetime import datetime
 import pytest
 
 from mastery.operators.merge import upsert
-from mastery.operators.stats import headword_states, word_groups_from_headwords
-from mastery.plans.lanes import SPELLING, SYNONYM, RunStamp
+from mastery.operators.stats import headword_states, state_rows, word_groups_from_headwords
+from mastery.plans.lanes import MATH, SPELLING, SYNONYM, RunStamp
 from mastery.sources.schemas import TABLES
 
 STAMP = RunStamp(as_of=datetime(2026, 1, 1))
@@ -42,6 +42,13 @@ def test_vocabulary_states_are_shuffled_once_on_their_way_into_the_table(spark,
     assert shuffles(merged) == 2  # the states and the table
 
 
+@pytest.mark.parametrize("lane", [SPELLING, MATH], ids=lambda lane: lane.name)
+def test_states_with_repeated_groups_are_shuffled_once(spark, tmp_path, no_broadcast, lane):
+    rows = state_rows(lane.rows(table(spark, tmp_path, lane.attempts_table)), lane.group_keys)
+    merged = lane.merge(table(spark, tmp_path, lane.insight_table), lane.stats_to_merge(rows), STAMP)
+    assert shuffles(merged) == 2
+
+
 def test_keys_cross_the_shuffle_of_a_merge_once(spark, tmp_path, no_broadcast):
     target = table(spark, tmp_path, SPELLING.insight_table)
     plan = upsert(target, target, SPELLING.insight_keys)._jdf.queryExecution().executedPlan().toString()
