@@ -40,10 +40,10 @@ def publish_rows(app: SnapshotStore, table: str, rows: DataFrame) -> tuple[str,
     """
     rows = app.write(f"published_{table}", _app_form(rows))
     before = app_table(app, table)
-    replaced, kept = (with_membership(before, rows, KEYS[table], "_replaced")
-                      .agg(F.count_if("_replaced"), F.count_if(~F.col("_replaced"))).first())
-    app.write(f"app_{table}", replace_keys(before, rows, KEYS[table]))
-    return table, rows.count(), replaced, kept
+    after = app.write(f"app_{table}", replace_keys(before, rows, KEYS[table]))
+    published = rows.count()
+    kept = after.count() - published
+    return table, published, before.count() - kept, kept
 
 
 def publish_run(store: SnapshotStore, app: SnapshotStore, reports: list[LaneReport]) -> DataFrame:
