@@ -7,7 +7,9 @@ import shutil
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from mastery.operators.stats import group_state
 from mastery.plans import changes
 from mastery.plans.lanes import (
     LANES, LESSON_TABLE, MATH, SPELLING, SYNONYM, RunStamp, lane_groups, merge_groups, merge_lessons)
@@ -110,6 +112,18 @@ def test_a_batch_merges_only_what_it_touched(spark):
     assert lessons[1, 10]["top_weak_word_ids"] == [1, 2, 3]
 
 
+def test_the_newest_totals_come_from_a_groups_last_batch_without_sorting(spark):
+    store = new_store(spark)
+    # Made-up clocks that went backwards: the sum of response times falls.
+    log = [(1, 7, 800, True, 100, at(9, 0)), (1, 7, 800, False, -140, at(8, 0)), (2, 7, 800, True, 5, at(9, 0))]
+    for batch, rows in enumerate([[log[0], log[2]], log[:2]], 1):
+        totals = group_state(MATH.rows(frame(spark, MATH.attempts_table, rows)), MATH.group_keys)
+        changes.record_changes(store, MATH, totals.withColumn("n_late", F.lit(0)), batch)
+    newest = changes.newest_totals(store, MATH)
+    assert {(r.user_id, r.n_total, r.sum_response_ms, r.batch) for r in newest.collect()} == {(1, 2, -40, 2), (2, 1, 5, 1)}
+    assert "SortAggregate" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_each_delivered_file_counts_once_however_late(spark):
     store = new_store(spark)
     landing, checkpoint = f"{store.root}/in-math", f"{store.root}/checkpoint"
