@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from mastery.operators.merge import upsert
 from mastery.operators.stats import headword_states, state_rows, word_groups_from_headwords
 from mastery.plans.lanes import MATH, SPELLING, SYNONYM, RunStamp
 from mastery.sources.schemas import TABLES
+from mastery.streaming.insights import rollups_by_lesson
 
 STAMP = RunStamp(as_of=datetime(2026, 1, 1))
 
@@ -53,3 +55,9 @@ def test_keys_cross_the_shuffle_of_a_merge_once(spark, tmp_path, no_broadcast):
     target = table(spark, tmp_path, SPELLING.insight_table)
     plan = upsert(target, target, SPELLING.insight_keys)._jdf.queryExecution().executedPlan().toString()
     assert "_src_user_id" not in plan
+
+
+def test_totals_are_dealt_out_once_for_lesson_measures_and_once_for_weak_words(spark, tmp_path, no_broadcast):
+    states = headword_states(table(spark, tmp_path, "attempts")).withColumn("batch", F.lit(1).cast("long"))
+    rollups = rollups_by_lesson(stored(spark, tmp_path, "states", states), table(spark, tmp_path, "words"), True)
+    assert shuffles(rollups) == 2
